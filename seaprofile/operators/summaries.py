@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seaprofile.functions import BAND_EDGES, BAND_LABELS, band_rank, depth_approx, depth_band, year_month
-from seaprofile.operators.plain_sql import BAND_RANK_SQL, CLEAN_READINGS_SQL, DEPTH_BAND_SQL
+from seaprofile.operators.plain_sql import CLEAN_READINGS_SQL, DEPTH_BAND_SQL, band_profile_sql
 from seaprofile.sources.readings import MEASUREMENTS
 
 
@@ -39,13 +39,7 @@ def depth_band_profile(clean: DataFrame, edges=BAND_EDGES, labels=BAND_LABELS,
     return order_by_labels(grouped, "depth_range", labels)
 
 
-DEPTH_BAND_PROFILE_SQL = f"""
-SELECT depth_range, avg(temp_adjusted) AS avg_temp, count(*) AS measurement_count,
-       {BAND_RANK_SQL} AS band_rank
-FROM (SELECT {DEPTH_BAND_SQL} AS depth_range, temp_adjusted FROM ({CLEAN_READINGS_SQL}) c) b
-GROUP BY depth_range
-ORDER BY band_rank
-"""
+DEPTH_BAND_PROFILE_SQL = band_profile_sql(CLEAN_READINGS_SQL)
 
 
 def monthly_series(clean: DataFrame, time: str = "time", value: str = "temp_adjusted") -> DataFrame:
