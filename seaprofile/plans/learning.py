@@ -72,32 +72,42 @@ def classifier_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.feature_importances(spark, model, CLASSIFICATION_FEATURES)
 
 
-def warm_cold_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test AUC of logistic regression and forest, split sizes, and the better model.
+def classification_results(spark: SparkSession, clean_rows: DataFrame
+                           ) -> tuple[DataFrame, DataFrame]:
+    """Fit both classifiers on a clean table; (metrics, forest importances), both computed.
 
-    Also writes the split sizes and the forest's importances as reports.
+    metrics: model, auc (exact, test rows), n_train, n_test, is_best (logistic on a tie).
     """
-    df = labelled_split(spark, tables_dir, persist=True)
-    sizes = df.groupBy("split").count().collect()
-    n = {r.split: r["count"] for r in sizes}
-    n_train, n_test = n.get("train", 0), n.get("test", 0)
-    rows = None
-    fitted = {}
-    for kind in CLASSIFIERS:
-        fitted[kind] = _fit_classifier(df, kind)
-        scored = models.score_classifier(fitted[kind], _test(df), keep=("label",))
-        auc = evaluation.roc_auc(scored, "probability", "label").select(
-            F.lit(kind).alias("model"), "auc")
-        rows = auc if rows is None else rows.unionByName(auc)
-    metrics = rows.withColumn("n_train", F.lit(n_train).cast("bigint")).withColumn(
-        "n_test", F.lit(n_test).cast("bigint"))
+    df = sampling.train_test_split(summaries.warm_cold_labels(clean_rows)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = {r.split: r["count"] for r in df.groupBy("split").count().collect()}
+        n_train, n_test = n.get("train", 0), n.get("test", 0)
+        rows = []
+        fitted = {}
+        for kind in CLASSIFIERS:
+            fitted[kind] = _fit_classifier(df, kind)
+            scored = models.score_classifier(fitted[kind], _test(df), keep=("label",))
+            auc = evaluation.roc_auc(scored, "probability", "label").first().auc
+            rows.append((kind, auc, n_train, n_test))
+    finally:
+        df.unpersist()
+    metrics = spark.createDataFrame(rows, "model string, auc double, n_train bigint, n_test bigint")
     result = evaluation.best_model(metrics, "auc", CLASSIFIERS).select(
         "model", "auc", "n_train", "n_test", "is_best")
+    importances = models.feature_importances(spark, fitted["forest"], CLASSIFICATION_FEATURES)
+    return result, importances
+
+
+def warm_cold_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test AUC of logistic regression and forest, split sizes, and the better model.
+
+    Also writes the forest's importances as a report beside the metrics.
+    """
+    metrics, importances = classification_results(spark, clean(spark, tables_dir))
     out = run_dir(spark, "warm_cold_classification")
-    write_table(result, f"{out}/metrics")
-    write_table(models.feature_importances(spark, fitted["forest"], CLASSIFICATION_FEATURES),
-                f"{out}/forest_importances")
-    df.unpersist()
+    write_table(metrics, f"{out}/metrics")
+    write_table(importances, f"{out}/forest_importances")
     return spark.read.parquet(f"{out}/metrics")
 
 
@@ -158,28 +168,40 @@ def regressor_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.feature_importances(spark, _fit_regressor(df, "forest"), REGRESSION_FEATURES)
 
 
+def regression_results(spark: SparkSession, clean_rows: DataFrame
+                       ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fit both regressors on a clean table; (metrics, linear coefficients, forest importances).
+
+    metrics: model, rmse, r2 (test rows, about the test mean), n_test, is_best (linear on a tie).
+    """
+    df = sampling.train_test_split(clean_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = {kind: _fit_regressor(df, kind) for kind in REGRESSORS}
+        rows = []
+        for kind in REGRESSORS:
+            scored = fitted[kind].transform(_test(df))
+            m = evaluation.regression_metrics(scored, "temp_adjusted",
+                                              {kind: F.col("prediction")}).first()
+            rows.append((kind, m.rmse, m.r2, m.n))
+    finally:
+        df.unpersist()
+    metrics = spark.createDataFrame(rows, "model string, rmse double, r2 double, n_test bigint")
+    result = evaluation.best_model(metrics, "r2", REGRESSORS).select(
+        "model", "rmse", "r2", "n_test", "is_best")
+    return (result, models.coefficients(spark, fitted["linear"], REGRESSION_FEATURES),
+            models.feature_importances(spark, fitted["forest"], REGRESSION_FEATURES))
+
+
 def temperature_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test RMSE and R² of least squares and forest, and the better model.
 
     Also writes the linear coefficients and the forest's importances as reports.
     """
-    df = _regression_split(spark, tables_dir, persist=True)
-    fitted = {kind: _fit_regressor(df, kind) for kind in REGRESSORS}
-    test = _test(df)
-    metrics = None
-    for kind in REGRESSORS:
-        scored = fitted[kind].transform(test)
-        m = evaluation.regression_metrics(scored, "temp_adjusted", {kind: F.col("prediction")})
-        metrics = m if metrics is None else metrics.unionByName(m)
-    result = evaluation.best_model(metrics.withColumnRenamed("n", "n_test"), "r2", REGRESSORS
-                                   ).select("model", "rmse", "r2", "n_test", "is_best")
+    metrics, coefs, importances = regression_results(spark, clean(spark, tables_dir))
     out = run_dir(spark, "temperature_regression")
-    write_table(result, f"{out}/metrics")
-    write_table(models.coefficients(spark, fitted["linear"], REGRESSION_FEATURES),
-                f"{out}/linear_coefficients")
-    write_table(models.feature_importances(spark, fitted["forest"], REGRESSION_FEATURES),
-                f"{out}/forest_importances")
-    df.unpersist()
+    write_table(metrics, f"{out}/metrics")
+    write_table(coefs, f"{out}/linear_coefficients")
+    write_table(importances, f"{out}/forest_importances")
     return spark.read.parquet(f"{out}/metrics")
 
 
@@ -235,8 +257,12 @@ def capped_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clustering sample; at most about 50,000 rows, so it is cheap to cache."""
-    return sampling.capped_sample(clean(spark, tables_dir), 50_000, 42).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    return clustering_sample(clean(spark, tables_dir))
+
+
+def clustering_sample(clean_rows: DataFrame, cap: int = 50_000, seed: int = 42) -> DataFrame:
+    """The capped sample of a clean table, cached (its expected size is at most ``cap``)."""
+    return sampling.capped_sample(clean_rows, cap, seed).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,13 +274,36 @@ def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fitted centres in standardised units."""
-    wm = clusters.fit_clusters(_sample(spark, tables_dir))
-    return wm.centres_frame(spark)
+    sample = _sample(spark, tables_dir)
+    try:
+        return clusters.fit_clusters(sample).centres_frame(spark)
+    finally:
+        sample.unpersist()
 
 
 def kmeans_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Within-cluster cost for k from 2 to 8 on the standardised sample."""
-    return clusters.k_sweep(spark, _sample(spark, tables_dir))
+    sample = _sample(spark, tables_dir)
+    try:
+        return clusters.k_sweep(spark, sample)
+    finally:
+        sample.unpersist()
+
+
+def clustering_results(spark: SparkSession, clean_rows: DataFrame):
+    """Sample, fit and summarise water masses; (model, summary, sample size), all computed."""
+    sample = clustering_sample(clean_rows)
+    try:
+        wm = clusters.fit_clusters(sample)
+        # one row per cluster (k rows), computed while the sample is cached
+        summary = spark.createDataFrame(
+            clusters.cluster_summary(wm.assign(sample), CLUSTER_FEATURES).collect(),
+            "cluster int, latitude double, longitude double, pres_adjusted double, "
+            "temp_adjusted double, row_count bigint")
+        size = sample.count()
+    finally:
+        sample.unpersist()
+    return wm, summary, size
 
 
 def water_mass_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,12 +311,9 @@ def water_mass_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Also writes the sample size and the centres in standardised units.
     """
-    sample = _sample(spark, tables_dir)
-    wm = clusters.fit_clusters(sample)
-    summary = clusters.cluster_summary(wm.assign(sample), CLUSTER_FEATURES)
+    wm, summary, size = clustering_results(spark, clean(spark, tables_dir))
     out = run_dir(spark, "water_mass_clustering")
     write_table(summary, f"{out}/summary")
-    write_table(sample.agg(F.count(F.lit(1)).alias("sample_size")), f"{out}/sample_size")
+    write_table(spark.createDataFrame([(size,)], "sample_size bigint"), f"{out}/sample_size")
     write_table(wm.centres_frame(spark), f"{out}/centres")
-    sample.unpersist()
     return spark.read.parquet(f"{out}/summary")
