@@ -35,7 +35,7 @@ def labelled_split(spark: SparkSession, tables_dir: str, persist: bool = False)
     releases it itself once its results are written.
     """
     labelled = sampling.train_test_split(summaries.warm_cold_labels(clean(spark, tables_dir)))
-    return labelled.persist(StorageLevel.MEMORY_AND_DISK) if persist else labelled
+    return models.spread(labelled).persist(StorageLevel.MEMORY_AND_DISK) if persist else labelled
 
 
 def _train(df: DataFrame) -> DataFrame:
@@ -78,7 +78,7 @@ def classification_results(spark: SparkSession, clean_rows: DataFrame
 
     metrics: model, auc (exact, test rows), n_train, n_test, is_best (logistic on a tie).
     """
-    df = sampling.train_test_split(summaries.warm_cold_labels(clean_rows)).persist(
+    df = models.spread(sampling.train_test_split(summaries.warm_cold_labels(clean_rows))).persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
         n = {r.split: r["count"] for r in df.groupBy("split").count().collect()}
@@ -174,7 +174,7 @@ def regression_results(spark: SparkSession, clean_rows: DataFrame
 
     metrics: model, rmse, r2 (test rows, about the test mean), n_test, is_best (linear on a tie).
     """
-    df = sampling.train_test_split(clean_rows).persist(StorageLevel.MEMORY_AND_DISK)
+    df = models.spread(sampling.train_test_split(clean_rows)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = {kind: _fit_regressor(df, kind) for kind in REGRESSORS}
         rows = []
@@ -262,7 +262,8 @@ def _sample(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clustering_sample(clean_rows: DataFrame, cap: int = 50_000, seed: int = 42) -> DataFrame:
     """The capped sample of a clean table, cached (its expected size is at most ``cap``)."""
-    return sampling.capped_sample(clean_rows, cap, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    sample = sampling.capped_sample(clean_rows, cap, seed)
+    return models.spread(sample).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
