@@ -140,7 +140,8 @@ def profile_versions_to_table(spark: SparkSession, landing: str, out: str, check
         if previous is None:
             current = versions.profile_lines(batch.limit(0))
         else:
-            current = sp.read.parquet(f"{out}/versions/v={previous}").drop("v")
+            current = sp.read.parquet(f"{out}/versions/v={previous}").select(
+                *READINGS_SCHEMA.fieldNames())
         merged = versions.merge_versions(current, batch)
         write_table(merged, f"{out}/versions/v={batch_id}", mode="overwrite")
         write_table(sp.createDataFrame([(batch_id,)], "version bigint"),
@@ -155,7 +156,7 @@ def profile_versions_to_table(spark: SparkSession, landing: str, out: str, check
 def current_profile_table(spark: SparkSession, out: str) -> DataFrame:
     """The latest finished version of the table kept by ``profile_versions_to_table``."""
     last = spark.read.parquet(f"{out}/log").agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{out}/versions/v={last}")
+    return spark.read.parquet(f"{out}/versions/v={last}").select(*READINGS_SCHEMA.fieldNames())
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
