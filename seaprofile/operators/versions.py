@@ -46,18 +46,27 @@ def profile_lines(lines: DataFrame) -> DataFrame:
             .withColumn("platform_number", trimmed_platform("platform_number")))
 
 
+# Receipt times in microseconds since 1970 stay below this bound until the year 5138,
+# so mode rank * bound + receipt orders deliveries by mode, then receipt, in one long.
+_RECEIPT_BOUND = 10 ** 17
+
+
+def delivery_rank(mode: str = "data_mode", received: str = "received_at") -> Column:
+    """One long that orders deliveries by mode (D over A over R), then by later receipt."""
+    return mode_rank(mode).cast("long") * F.lit(_RECEIPT_BOUND) + F.unix_micros(F.col(received))
+
+
 def best_delivery_lines(lines: DataFrame, key: Sequence[str] = PROFILE_KEY) -> DataFrame:
     """Lines of each profile's best delivery, each reading_id once.
 
-    ``lines`` must already hold trimmed float ids (``profile_lines``).
+    ``lines`` must already hold trimmed float ids (``profile_lines``). The best
+    delivery per profile is a max over one long, a hash aggregation combined
+    map-side; lines are then kept by a semi join on (profile, rank).
     """
     cols = lines.columns
-    ranked = lines.withColumn("_mode_rank", mode_rank())
-    best = (ranked.groupBy(*key)
-            .agg(F.max(F.struct("_mode_rank", "received_at")).alias("_best"))
-            .select(*key, F.col("_best._mode_rank").alias("_mode_rank"),
-                    F.col("_best.received_at").alias("received_at")))
-    kept = ranked.join(best, _on(ranked, best, [*key, "_mode_rank", "received_at"]), "left_semi")
+    ranked = lines.withColumn("_rank", delivery_rank())
+    best = ranked.groupBy(*key).agg(F.max("_rank").alias("_rank"))
+    kept = ranked.join(best, _on(ranked, best, [*key, "_rank"]), "left_semi")
     return kept.dropDuplicates(["reading_id"]).select(*cols)
 
 

@@ -136,6 +136,7 @@ def test_regressors(spark, small):
 
 
 def test_four_blobs_recovered(spark):
+    # made-up readings: four tight groups far apart in position, pressure and temperature
     rng = np.random.default_rng(7)
     centres = [(10, -30, 50, 20), (30, -20, 400, 10), (50, -10, 900, 5), (70, 0, 1800, 1)]
     rows = []

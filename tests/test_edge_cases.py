@@ -90,6 +90,7 @@ def test_cleaning_is_idempotent(spark, edge):
 def test_exact_plane_regression(spark):
     from seaprofile.operators import models
 
+    # made-up readings on a full grid whose temperature is an exact plane
     rows = [(i, float(lat), float(lon), float(p), 20 - lat / 8 + lon / 16 - p / 128)
             for i, (lat, lon, p) in enumerate(
                 (lat, lon, p) for lat in range(0, 60, 10) for lon in range(-40, 0, 10)
