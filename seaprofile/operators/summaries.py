@@ -152,12 +152,15 @@ def label_above_mean(df: DataFrame, value: str = "temp_adjusted", threshold: flo
     return df.withColumn(name, F.when(F.col(value) > limit, 1.0).otherwise(0.0))
 
 
-def warm_cold_labels(clean: DataFrame, threshold: float | None = None, divisor: float = 10.0
-                     ) -> DataFrame:
-    """Clean rows with the approximate depth feature and the warm (1.0) / cold (0.0) label."""
+def warm_cold_labels(clean: DataFrame, threshold: float | None = None, divisor: float = 10.0,
+                     carry: Sequence[str] = ()) -> DataFrame:
+    """Clean rows with the approximate depth feature and the warm (1.0) / cold (0.0) label.
+
+    ``carry`` names further columns kept after the label.
+    """
     featured = clean.withColumn("depth_approx", depth_approx("pres_adjusted", divisor))
     labelled = label_above_mean(featured, "temp_adjusted", threshold)
-    return labelled.select("reading_id", *MEASUREMENTS, "depth_approx", "label")
+    return labelled.select("reading_id", *MEASUREMENTS, "depth_approx", "label", *carry)
 
 
 WARM_COLD_LABELS_SQL = f"""

@@ -28,6 +28,20 @@ CLASSIFIERS = ("logistic", "forest")
 REGRESSORS = ("linear", "forest")
 
 
+def labelled_from_cache(clean_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split clean rows and cache them, then label them against the mean of the cached rows.
+
+    Returns (labelled rows, cached table); the caller unpersists the cached
+    table. The mean comes from the cache, so the input is read once.
+    """
+    split = models.spread(sampling.train_test_split(clean_rows)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    mean = split.agg(F.avg("temp_adjusted")).first()[0]
+    labelled = summaries.warm_cold_labels(split, threshold=mean if mean is not None else 0.0,
+                                          carry=("split",))
+    return labelled, split
+
+
 def labelled_split(spark: SparkSession, tables_dir: str, persist: bool = False) -> DataFrame:
     """Clean rows with depth_approx, the warm/cold label and the 70/30 split.
 
@@ -78,8 +92,7 @@ def classification_results(spark: SparkSession, clean_rows: DataFrame
 
     metrics: model, auc (exact, test rows), n_train, n_test, is_best (logistic on a tie).
     """
-    df = models.spread(sampling.train_test_split(summaries.warm_cold_labels(clean_rows))).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    df, cached = labelled_from_cache(clean_rows)
     try:
         n = {r.split: r["count"] for r in df.groupBy("split").count().collect()}
         n_train, n_test = n.get("train", 0), n.get("test", 0)
@@ -91,7 +104,7 @@ def classification_results(spark: SparkSession, clean_rows: DataFrame
             auc = evaluation.roc_auc(scored, "probability", "label").first().auc
             rows.append((kind, auc, n_train, n_test))
     finally:
-        df.unpersist()
+        cached.unpersist()
     metrics = spark.createDataFrame(rows, "model string, auc double, n_train bigint, n_test bigint")
     result = evaluation.best_model(metrics, "auc", CLASSIFIERS).select(
         "model", "auc", "n_train", "n_test", "is_best")
