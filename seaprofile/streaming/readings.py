@@ -103,7 +103,9 @@ def monthly_series_to_table(spark: SparkSession, landing: str, out: str, checkpo
     watermark trails the latest month seen by ``lateness``; a month is written
     once (append mode) when the watermark passes it, and rows of a month that is
     already closed are dropped as too late. With the default of 35 days a month
-    closes when readings two months later arrive.
+    closes when readings two months later arrive. As everywhere in Structured
+    Streaming, a micro-batch drops rows by the watermark of the batch before it,
+    so rows arriving in the very batch that advances the watermark still count.
     """
     stream = landed_stream(spark, landing, max_files_per_trigger)
     clean_rows = quality.clean_readings(as_analysis_view(stream))
