@@ -290,3 +290,29 @@ SELECT r.source_file, count(*) AS line_count, count(DISTINCT reading_id) AS dist
 FROM float_readings r LEFT JOIN clean_ids c ON r.source_file = c.source_file
 GROUP BY r.source_file
 """
+
+
+def flag_summary(lines: DataFrame, codes: DataFrame, flags: Sequence[str] = FLAGS) -> DataFrame:
+    """Rows per flag column and flag value over all lines, with the flag's meaning.
+
+    Values outside the code table ('1.0', ' 1', blanks, null) get a null meaning.
+    The code table is fixed (one row per flag digit), so it is broadcast.
+    """
+    per_flag = None
+    for f in flags:
+        counts = (lines.groupBy(F.col(f).alias("flag"))
+                  .agg(F.count(F.lit(1)).alias("row_count"))
+                  .select(F.lit(f).alias("flag_column"), "flag", "row_count"))
+        per_flag = counts if per_flag is None else per_flag.unionByName(counts)
+    return (per_flag.join(F.broadcast(codes), per_flag["flag"] == codes["flag"], "left")
+            .select("flag_column", per_flag["flag"], "meaning", "row_count"))
+
+
+QC_FLAG_SUMMARY_SQL = """
+SELECT c.flag_column, c.flag, q.meaning, c.row_count
+FROM (SELECT 'pres_adjusted_qc' AS flag_column, pres_adjusted_qc AS flag, count(*) AS row_count
+      FROM float_readings GROUP BY pres_adjusted_qc
+      UNION ALL
+      SELECT 'temp_adjusted_qc', temp_adjusted_qc, count(*) FROM float_readings GROUP BY temp_adjusted_qc) c
+LEFT JOIN qc_flag_codes q ON c.flag = q.flag
+"""

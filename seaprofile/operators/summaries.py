@@ -170,3 +170,40 @@ SELECT reading_id, latitude, longitude, pres_adjusted, temp_adjusted,
        CASE WHEN temp_adjusted > (SELECT avg(temp_adjusted) FROM clean) THEN 1.0 ELSE 0.0 END::DOUBLE AS label
 FROM clean
 """
+
+
+def seasonal_anomaly(clean: DataFrame, value: str = "temp_adjusted") -> DataFrame:
+    """Per depth band and calendar month (1-12): rows, mean, and mean minus the band's mean.
+
+    Two aggregations on four bands times twelve months; the band means are
+    joined back on a table of at most four rows.
+    """
+    banded = with_depth_band(clean).withColumn(
+        "month", F.substring("time", 6, 2).try_cast("int"))
+    per_month = (banded.filter(F.col("month").between(1, 12))
+                 .groupBy("depth_range", "month")
+                 .agg(F.count(F.lit(1)).alias("measurement_count"),
+                      F.sum(value).alias("_sum")))
+    per_band = per_month.groupBy("depth_range").agg(
+        (F.sum("_sum") / F.sum("measurement_count")).alias("_band_mean"))
+    return (per_month.join(F.broadcast(per_band), "depth_range")
+            .select("depth_range", F.col("month").cast("int").alias("month"), "measurement_count",
+                    (F.col("_sum") / F.col("measurement_count")).alias("avg_temp"),
+                    (F.col("_sum") / F.col("measurement_count") - F.col("_band_mean"))
+                    .alias("anomaly"),
+                    band_rank("depth_range").alias("band_rank"))
+            .orderBy("band_rank", "month"))
+
+
+SEASONAL_ANOMALY_BY_BAND_SQL = f"""
+WITH b AS (SELECT {DEPTH_BAND_SQL} AS depth_range, TRY_CAST(substr(time, 6, 2) AS INTEGER) AS month,
+                  temp_adjusted FROM ({CLEAN_READINGS_SQL}) c),
+m AS (SELECT depth_range, month, count(*) AS measurement_count, avg(temp_adjusted) AS avg_temp
+      FROM b WHERE month BETWEEN 1 AND 12 GROUP BY 1, 2),
+bm AS (SELECT depth_range, avg(temp_adjusted) AS band_mean FROM b WHERE month BETWEEN 1 AND 12 GROUP BY 1)
+SELECT m.depth_range, m.month, m.measurement_count, m.avg_temp, m.avg_temp - bm.band_mean AS anomaly,
+       CAST(CASE m.depth_range WHEN 'Surface (<100)' THEN 1 WHEN 'Mid (100-500)' THEN 2
+            WHEN 'Deep (500-1000)' THEN 3 WHEN 'Very Deep (>1000)' THEN 4 ELSE 5 END AS INTEGER) AS band_rank
+FROM m JOIN bm USING (depth_range)
+ORDER BY band_rank, month
+"""

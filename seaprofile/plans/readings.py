@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seaprofile.operators import quality, sampling, summaries
 from seaprofile.plans.common import clean, readings_path, scan
-from seaprofile.sources.readings import as_analysis_view, read_readings, scan_readings
+from seaprofile.sources.readings import as_analysis_view, read_readings, scan_readings, table_path
+from seaprofile.sources.registry import read_qc_flag_codes
 from seaprofile.sources.sinks import write_table
 from seaprofile.sources.workspace import run_dir
 
@@ -144,3 +145,15 @@ def head_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 10,000 clean rows by reading_id, for plotting points."""
     return sampling.head_rows(clean(spark, tables_dir), 10_000, order_by="reading_id")
 
+
+
+def qc_flag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per adjusted pressure and temperature flag value over all lines, with meanings."""
+    lines = read_readings(spark, readings_path(tables_dir), ("pres_adjusted_qc", "temp_adjusted_qc"))
+    return quality.flag_summary(lines, read_qc_flag_codes(spark, table_path(tables_dir,
+                                                                            "qc_flag_codes")))
+
+
+def seasonal_anomaly_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per depth band and calendar month: mean temperature and its departure from the band mean."""
+    return summaries.seasonal_anomaly(clean(spark, tables_dir))

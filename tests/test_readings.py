@@ -27,6 +27,8 @@ CASES = [
     (jobs.source_file_audit, quality.SOURCE_FILE_AUDIT_SQL),
     (jobs.quarantine_invalid_readings, quality.QUARANTINE_INVALID_READINGS_SQL),
     (jobs.head_rows, sampling.HEAD_ROWS_SQL),
+    (jobs.qc_flag_summary, quality.QC_FLAG_SUMMARY_SQL),
+    (jobs.seasonal_anomaly_by_band, summaries.SEASONAL_ANOMALY_BY_BAND_SQL),
 ]
 
 
