@@ -126,8 +126,8 @@ def stage_counts(scan: DataFrame, flags: Sequence[str] = FLAGS,
     return counts.unpivot([], ["raw", "flag_filtered", "clean"], "stage", "row_count")
 
 
-def audit_counts(scan: DataFrame) -> DataFrame:
-    """Missing, NaN and stage counts of a scan in one pass, as (audit, item, row_count)."""
+def audit_aggregates(scan: DataFrame) -> list[Column]:
+    """Aggregates of the one-pass audit: missing and NaN per measurement, rows per stage."""
     aggs = [F.count_if(F.col(c).isNull()).alias(f"missing__{c}") for c in MEASUREMENTS]
     aggs += [F.count_if(F.isnan(parse_number(c))).alias(f"nan__{c}") for c in MEASUREMENTS]
     aggs += [
@@ -135,7 +135,12 @@ def audit_counts(scan: DataFrame) -> DataFrame:
         F.count_if(flags_pass(scan)).alias("stage__flag_filtered"),
         F.count_if(clean_condition(scan)).alias("stage__clean"),
     ]
-    wide = scan.agg(*aggs)
+    return aggs
+
+
+def audit_counts(scan: DataFrame) -> DataFrame:
+    """Missing, NaN and stage counts of a scan in one aggregation, as (audit, item, row_count)."""
+    wide = scan.agg(*audit_aggregates(scan))
     long = wide.unpivot([], wide.columns, "key", "row_count")
     parts = F.split("key", "__")
     return long.select(parts.getItem(0).alias("audit"), parts.getItem(1).alias("item"),
@@ -193,6 +198,34 @@ def split_clean_and_quarantine(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean, quarantined
 
 
+OUTCOME_COLUMNS = ("reading_id", "source_file", "time", *MEASUREMENTS, "reason")
+
+
+def with_outcome(scan: DataFrame) -> DataFrame:
+    """Every scanned row once, parsed, with its rejection reason (null when clean).
+
+    Writing this partitioned by ``outcome`` ('clean' or 'quarantine') stores
+    both tables from a single pass over the input.
+    """
+    reason = rejection_reason(scan)
+    return scan.select(
+        "reading_id", "source_file", "time", *[parse_number(c).alias(c) for c in MEASUREMENTS],
+        reason.alias("reason"),
+        F.when(reason.isNull(), F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"))
+
+
+def clean_part(outcomes: DataFrame) -> DataFrame:
+    """The clean rows of an outcome table, with the clean table's columns."""
+    return outcomes.filter(F.col("outcome") == "clean").select(
+        "reading_id", "time", *MEASUREMENTS)
+
+
+def quarantine_part(outcomes: DataFrame) -> DataFrame:
+    """The quarantined rows of an outcome table: reading_id, source_file, reason."""
+    return outcomes.filter(F.col("outcome") == "quarantine").select(
+        "reading_id", "source_file", "reason")
+
+
 def dedupe_readings(df: DataFrame, key: str = "reading_id") -> DataFrame:
     """One row per key. Copies share every column, so which copy survives does not matter.
 

@@ -1,7 +1,7 @@
 """Incremental loading of landed files into the clean table.
 
 Each run takes the source files not yet committed, oldest receipt first,
-cleans their lines and appends the kept rows under a folder of its own
+cleans their lines, appends the kept rows under a folder of its own
 (``clean/run_id=...``); only then does it record the files it loaded in the
 commit log (``commits/run_id=...``, one file written by one task). Readers see
 only runs present in the commit log, so a run stopped before its commit leaves
@@ -67,7 +67,7 @@ def load_run(spark: SparkSession, readings: str, target: str, max_files: int = 1
     lines = scan_readings(spark, readings, carry=("source_file",)).join(
         F.broadcast(files), "source_file", "left_semi")
     write_table(quality.clean_readings(lines), f"{target}/{CLEAN}/run_id={run_id}")
-    write_table(quality.stage_counts(lines), f"{target}/{RUNS}/run_id={run_id}")
+    write_table(quality.stage_counts(lines).coalesce(1), f"{target}/{RUNS}/run_id={run_id}")
     if commit:
         write_table(files.withColumn("committed_at", F.current_timestamp()).coalesce(1),
                     f"{target}/{COMMITS}/run_id={run_id}")

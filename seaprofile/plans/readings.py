@@ -65,18 +65,16 @@ def readings_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_invalid_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines that cleaning rejects, with their first failed check.
 
-    Writes both the quarantined rows and the clean rows under one run folder and
-    returns the quarantined table as written.
+    One pass writes both the quarantined rows and the clean rows, as the two
+    parts of one table partitioned by outcome; returns the quarantined part.
     """
     lines = read_readings(spark, readings_path(tables_dir),
                           ("reading_id", "time", "latitude", "longitude", "pres_adjusted",
                            "temp_adjusted", "pres_adjusted_qc", "temp_adjusted_qc", "source_file"))
     view = as_analysis_view(lines, carry=("source_file",))
-    clean_rows, quarantined = quality.split_clean_and_quarantine(view)
     out = run_dir(spark, "quarantine")
-    write_table(quarantined, f"{out}/quarantine")
-    write_table(clean_rows, f"{out}/clean")
-    return spark.read.parquet(f"{out}/quarantine")
+    write_table(quality.with_outcome(view), f"{out}/outcomes", partition_by=("outcome",))
+    return quality.quarantine_part(spark.read.parquet(f"{out}/outcomes"))
 
 
 def source_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,11 +90,11 @@ def source_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_clean(spark: SparkSession, readings: str, out: str) -> DataFrame:
     """Load landed lines from ``readings``, audit them and write the clean table to ``out``.
 
-    Writes ``{out}/audit`` (missing, NaN and stage counts, one pass) and
-    ``{out}/clean``; returns the clean table as written.
+    Writes ``{out}/audit`` (missing, NaN and stage counts, from one aggregation
+    pass) and ``{out}/clean``; returns the clean table as written.
     """
     lines = scan_readings(spark, readings)
-    write_table(quality.audit_counts(lines), f"{out}/audit")
+    write_table(quality.audit_counts(lines).coalesce(1), f"{out}/audit")
     write_table(quality.clean_readings(lines), f"{out}/clean")
     return spark.read.parquet(f"{out}/clean")
 

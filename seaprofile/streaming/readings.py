@@ -39,16 +39,16 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 
 def clean_to_table(spark: SparkSession, landing: str, out: str, checkpoint: str,
                    max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Clean each micro-batch; append clean rows to ``{out}/clean``, rejects to ``{out}/quarantine``.
+    """Clean each micro-batch; its clean and quarantined rows go to ``{out}/outcomes``.
 
-    Both tables are written per batch id (``batch_id=N`` folders, overwritten on
-    replay), so a restart never duplicates or loses rows.
+    One write per batch stores both parts (partitioned by outcome) in a folder
+    named after the batch id, overwritten on replay, so a restart never
+    duplicates or loses rows and each batch is read once.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         view = as_analysis_view(batch, carry=("source_file",))
-        clean_rows, rejected = quality.split_clean_and_quarantine(view)
-        write_table(clean_rows, f"{out}/clean/batch_id={batch_id}", mode="overwrite")
-        write_table(rejected, f"{out}/quarantine/batch_id={batch_id}", mode="overwrite")
+        write_table(quality.with_outcome(view), f"{out}/outcomes/batch_id={batch_id}",
+                    mode="overwrite", partition_by=("outcome",))
 
     stream = landed_stream(spark, landing, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(write_batch)
@@ -58,7 +58,12 @@ def clean_to_table(spark: SparkSession, landing: str, out: str, checkpoint: str,
 
 def streamed_clean_table(spark: SparkSession, out: str) -> DataFrame:
     """The clean table written by ``clean_to_table``."""
-    return spark.read.parquet(f"{out}/clean").drop("batch_id")
+    return quality.clean_part(spark.read.parquet(f"{out}/outcomes"))
+
+
+def streamed_quarantine_table(spark: SparkSession, out: str) -> DataFrame:
+    """The quarantined rows written by ``clean_to_table``, with their reasons."""
+    return quality.quarantine_part(spark.read.parquet(f"{out}/outcomes"))
 
 
 def band_profile_to_table(spark: SparkSession, landing: str, out: str, checkpoint: str,

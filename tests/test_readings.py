@@ -85,3 +85,32 @@ def test_schema_report(spark, small):
 def test_monthly_series_ordered(spark, small):
     months = [r.year_month for r in jobs.monthly_temperature_series(spark, small).collect()]
     assert months == sorted(months)
+
+
+def test_quarantine_run_writes_clean_part(spark, odd):
+    from seaprofile.sources.workspace import shared_dir
+
+    jobs.quarantine_invalid_readings(spark, odd)
+    outcomes = spark.read.parquet(
+        sorted(__import__("glob").glob(
+            shared_dir(spark).replace("file:", "") + "/seaprofile/quarantine/*/outcomes"),
+            key=__import__("os").path.getmtime)[-1])
+    expected = duck(odd).sql(plain_sql.CLEAN_READINGS_SQL).df()
+    assert_same_rows(quality.clean_part(outcomes).toPandas(), expected)
+
+
+def test_ingest_audit_counts(spark, small):
+    from seaprofile.plans.common import readings_path
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="ingest-")
+    jobs.ingest_clean(spark, readings_path(small), out)
+    audit = {(r.audit, r.item): r.row_count for r in spark.read.parquet(f"{out}/audit").collect()}
+    stages = {r.stage: r.row_count for r in jobs.stage_counts(spark, small).collect()}
+    missing = jobs.missing_counts(spark, small).first().asDict()
+    nans = jobs.nan_counts(spark, small).first().asDict()
+    for stage, n in stages.items():
+        assert audit[("stage", stage)] == n
+    for c in missing:
+        assert audit[("missing", c)] == missing[c]
+        assert audit[("nan", c)] == nans[c]
