@@ -90,3 +90,19 @@ def test_keyed_sample_is_stable(spark, medium):
     a = {r.reading_id for r in sampling.capped_sample(rows, 5000, 42, n=n).collect()}
     b = {r.reading_id for r in sampling.capped_sample(rows.repartition(5), 5000, 42, n=n).collect()}
     assert a == b
+
+
+def test_order_statistics_exact(spark):
+    from seaprofile.operators.distributions import exact_quantiles, order_statistics
+
+    rng = np.random.default_rng(3)
+    # made-up values: a continuous spread plus a heavy repeated value and extremes
+    data = np.concatenate([rng.normal(5, 3, 3000), np.full(2000, 4.25), [-1e6, 1e6]])
+    df = spark.createDataFrame([(float(x),) for x in data], "v double")
+    ranks = [0, 1, 1500, 2500, 4999, len(data) - 1]
+    got = order_statistics(df, "v", ranks, buckets=16, max_collect=50)
+    s = np.sort(data)
+    for k in ranks:
+        assert got[k] == s[k]
+    q = exact_quantiles(df, "v", (0.25, 0.5, 0.75), len(data))
+    assert np.allclose(q, np.quantile(data, [0.25, 0.5, 0.75]), rtol=0, atol=1e-12)
