@@ -280,8 +280,12 @@ def clustering_sample(clean_rows: DataFrame, cap: int = 50_000, seed: int = 42)
 
 
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fitted four-cluster k-means on the standardised sample: each sample row's cluster."""
-    sample = _sample(spark, tables_dir)
+    """Fitted four-cluster k-means on the standardised sample: each sample row's cluster.
+
+    The sample is keyed, so the rows assigned are exactly the rows fitted on,
+    recomputed rather than cached because the result is returned unevaluated.
+    """
+    sample = sampling.capped_sample(clean(spark, tables_dir), 50_000, 42)
     wm = clusters.fit_clusters(sample)
     return wm.assign(sample).select("reading_id", "cluster")
 
