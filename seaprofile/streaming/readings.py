@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from seaprofile.functions import BAND_LABELS, band_rank, depth_band, parse_reading_time
+from seaprofile.functions import BAND_LABELS, band_rank, depth_band, parse_reading_time, year_month
 from seaprofile.operators import quality, versions
 from seaprofile.sources.readings import READINGS_SCHEMA, as_analysis_view
 from seaprofile.sources.sinks import write_table
@@ -104,7 +104,9 @@ def monthly_series_to_table(spark: SparkSession, landing: str, out: str, checkpo
                             available_now: bool = True) -> StreamingQuery:
     """Monthly count and mean temperature by event time, each month closed after ``lateness``.
 
-    The event time is the reading's parsed time truncated to its month. The
+    The event time is the start of the reading's month (UTC, from the time
+    text, so the session time zone does not matter); rows whose time does not
+    parse are left out. The
     watermark trails the latest month seen by ``lateness``; a month is written
     once (append mode) when the watermark passes it, and rows of a month that is
     already closed are dropped as too late. With the default of 35 days a month
@@ -114,15 +116,15 @@ def monthly_series_to_table(spark: SparkSession, landing: str, out: str, checkpo
     """
     stream = landed_stream(spark, landing, max_files_per_trigger)
     clean_rows = quality.clean_readings(as_analysis_view(stream))
-    timed = (clean_rows.withColumn("month_start",
-                                   F.date_trunc("month", parse_reading_time("time")))
-             .filter(F.col("month_start").isNotNull())
+    month_start = F.try_to_timestamp(F.concat(year_month("time"), F.lit("-01 +0000")),
+                                     F.lit("yyyy-MM-dd Z"))
+    timed = (clean_rows.filter(parse_reading_time("time").isNotNull())
+             .withColumn("month_start", month_start)
              .withWatermark("month_start", lateness))
-    monthly = (timed.groupBy("month_start")
+    monthly = (timed.groupBy("month_start", year_month("time").alias("year_month"))
                .agg(F.count(F.lit(1)).alias("measurement_count"),
                     F.avg("temp_adjusted").alias("avg_temp"))
-               .select(F.date_format("month_start", "yyyy-MM").alias("year_month"),
-                       "measurement_count", "avg_temp"))
+               .select("year_month", "measurement_count", "avg_temp"))
     writer = (monthly.writeStream.outputMode("append").format("parquet")
               .option("path", out).option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
