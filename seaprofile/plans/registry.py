@@ -101,19 +101,35 @@ def profile_index_upsert(spark: SparkSession, tables_dir: str, batches: int = 4)
     return current
 
 
+def receipt_ranges(lo, hi, batches: int):
+    """``batches`` equal receipt-time ranges covering [lo, hi], as (start, end) pairs.
+
+    The last range includes ``hi``; the others exclude their end.
+    """
+    span = (hi - lo) / batches
+    edges = [lo + span * b for b in range(batches)] + [hi]
+    return list(zip(edges[:-1], edges[1:]))
+
+
 def profile_version_upsert(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
     """Current version of every profile, built by merging batches of deliveries in receipt order.
 
-    Batches are equal intervals of receipt time; each merged table is written as
-    a new version, and the last one is returned.
+    Batches are equal ranges of receipt time, selected with plain comparisons
+    on ``received_at`` that the Parquet reader applies to row-group statistics
+    (lines are stored in receipt order); each merged table is written as a new
+    version and the last one is returned.
     """
     lines = read_readings(spark, readings_path(tables_dir))
     bounds = lines.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
     out = run_dir(spark, "profile_version_upsert")
     current = versions.profile_lines(lines.limit(0))
-    tagged = lines.withColumn("_batch", _batch_index("received_at", batches, bounds.lo, bounds.hi))
-    for b in range(batches):
-        batch = tagged.filter(F.col("_batch") == b).drop("_batch")
+    if bounds.lo is None:
+        return current
+    ranges = receipt_ranges(bounds.lo, bounds.hi, batches)
+    for b, (start, end) in enumerate(ranges):
+        last = b == len(ranges) - 1
+        t = F.col("received_at")
+        batch = lines.filter((t >= F.lit(start)) & ((t <= F.lit(end)) if last else (t < F.lit(end))))
         current = versions.merge_versions(current, batch)
         write_table(current, f"{out}/v{b:05d}")
         current = spark.read.parquet(f"{out}/v{b:05d}")
