@@ -42,16 +42,6 @@ def labelled_from_cache(clean_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return labelled, split
 
 
-def labelled_split(spark: SparkSession, tables_dir: str, persist: bool = False) -> DataFrame:
-    """Clean rows with depth_approx, the warm/cold label and the 70/30 split.
-
-    ``persist`` keeps the table cached for a job that fits several models and
-    releases it itself once its results are written.
-    """
-    labelled = sampling.train_test_split(summaries.warm_cold_labels(clean(spark, tables_dir)))
-    return models.spread(labelled).persist(StorageLevel.MEMORY_AND_DISK) if persist else labelled
-
-
 def _train(df: DataFrame) -> DataFrame:
     return df.filter(F.col("split") == "train")
 
@@ -64,25 +54,41 @@ def _fit_classifier(df: DataFrame, kind: str):
     return models.fit_classifier(_train(df), CLASSIFICATION_FEATURES, kind)
 
 
-def _scored_test(df: DataFrame, kind: str) -> DataFrame:
-    model = _fit_classifier(df, kind)
-    return models.score_classifier(model, _test(df), keep=("reading_id", "label")).select(
-        "reading_id", "label", "probability", "prediction")
+def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write a result under the shared folder and continue from the written table."""
+    path = f"{run_dir(spark, job)}/result"
+    write_table(df, path)
+    return spark.read.parquet(path)
+
+
+def _scored_test(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    df, cached = labelled_from_cache(clean(spark, tables_dir))
+    try:
+        model = _fit_classifier(df, kind)
+        scored = models.score_classifier(model, _test(df), keep=("reading_id", "label")).select(
+            "reading_id", "label", "probability", "prediction")
+        return _written(spark, scored, f"{kind}_classifier")
+    finally:
+        cached.unpersist()
 
 
 def logistic_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test rows scored by logistic regression fitted on the training rows."""
-    return _scored_test(labelled_split(spark, tables_dir), "logistic")
+    """Test rows scored by logistic regression fitted on the training rows; written."""
+    return _scored_test(spark, tables_dir, "logistic")
 
 
 def forest_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test rows scored by a 10-tree forest fitted on the training rows."""
-    return _scored_test(labelled_split(spark, tables_dir), "forest")
+    """Test rows scored by a 10-tree forest fitted on the training rows; written."""
+    return _scored_test(spark, tables_dir, "forest")
 
 
 def classifier_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Impurity importances of the warm/cold forest, ranked."""
-    model = _fit_classifier(labelled_split(spark, tables_dir), "forest")
+    df, cached = labelled_from_cache(clean(spark, tables_dir))
+    try:
+        model = _fit_classifier(df, "forest")
+    finally:
+        cached.unpersist()
     return models.feature_importances(spark, model, CLASSIFICATION_FEATURES)
 
 
@@ -126,13 +132,13 @@ def warm_cold_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def warm_probability_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every clean row scored by the logistic model fitted on the training rows; written."""
-    df = labelled_split(spark, tables_dir, persist=True)
-    model = _fit_classifier(df, "logistic")
-    scored = models.score_classifier(model, df, keep=("reading_id",))
-    out = run_dir(spark, "warm_probability_scoring")
-    write_table(scored, f"{out}/scores")
-    df.unpersist()
-    return spark.read.parquet(f"{out}/scores")
+    df, cached = labelled_from_cache(clean(spark, tables_dir))
+    try:
+        model = _fit_classifier(df, "logistic")
+        scored = models.score_classifier(model, df, keep=("reading_id",))
+        return _written(spark, scored, "warm_probability_scoring")
+    finally:
+        cached.unpersist()
 
 
 def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,16 +162,23 @@ def _fit_regressor(df: DataFrame, kind: str):
     return models.fit_regressor(_train(df), REGRESSION_FEATURES, "temp_adjusted", kind)
 
 
+def _predicted_test(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    df = _regression_split(spark, tables_dir, persist=True)
+    try:
+        predicted = models.predict_regressor(_fit_regressor(df, kind), _test(df))
+        return _written(spark, predicted, f"{kind}_regressor")
+    finally:
+        df.unpersist()
+
+
 def linear_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test rows predicted by least squares fitted on the training rows."""
-    df = _regression_split(spark, tables_dir)
-    return models.predict_regressor(_fit_regressor(df, "linear"), _test(df))
+    """Test rows predicted by least squares fitted on the training rows; written."""
+    return _predicted_test(spark, tables_dir, "linear")
 
 
 def forest_regressor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test rows predicted by a 10-tree forest fitted on the training rows."""
-    df = _regression_split(spark, tables_dir)
-    return models.predict_regressor(_fit_regressor(df, "forest"), _test(df))
+    """Test rows predicted by a 10-tree forest fitted on the training rows; written."""
+    return _predicted_test(spark, tables_dir, "forest")
 
 
 def linear_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,8 +190,12 @@ def linear_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regressor_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variance importances of the temperature forest, ranked."""
-    df = _regression_split(spark, tables_dir)
-    return models.feature_importances(spark, _fit_regressor(df, "forest"), REGRESSION_FEATURES)
+    df = _regression_split(spark, tables_dir, persist=True)
+    try:
+        model = _fit_regressor(df, "forest")
+    finally:
+        df.unpersist()
+    return models.feature_importances(spark, model, REGRESSION_FEATURES)
 
 
 def regression_results(spark: SparkSession, clean_rows: DataFrame
