@@ -191,13 +191,6 @@ def quarantine_readings(scan: DataFrame, carry: Sequence[str] = ("reading_id", "
     return with_reason.filter(F.col("reason").isNotNull()).select(*carry, "reason")
 
 
-def split_clean_and_quarantine(scan: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The clean rows and the quarantined rows of one scan; together they hold every row."""
-    clean = clean_readings(scan)
-    quarantined = quarantine_readings(scan)
-    return clean, quarantined
-
-
 OUTCOME_COLUMNS = ("reading_id", "source_file", "time", *MEASUREMENTS, "reason")
 
 
