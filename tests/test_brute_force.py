@@ -106,3 +106,12 @@ def test_order_statistics_exact(spark):
         assert got[k] == s[k]
     q = exact_quantiles(df, "v", (0.25, 0.5, 0.75), len(data))
     assert np.allclose(q, np.quantile(data, [0.25, 0.5, 0.75]), rtol=0, atol=1e-12)
+
+
+def test_kde_with_resolution_is_close(spark, small):
+    from seaprofile.operators import distributions
+
+    rows = clean(spark, small)
+    exact = [r.density for r in distributions.kde(rows).collect()]
+    coarse = [r.density for r in distributions.kde(rows, resolution=0.01).collect()]
+    assert max(abs(a - b) for a, b in zip(exact, coarse)) < 1e-3 * max(exact)
