@@ -3,9 +3,9 @@
 Two documents link when the Jaccard similarity of their sets reaches a threshold.
 The join finds every link's component without comparing all pairs:
 
-1. Documents with equal sets are one from here on.
-2. A pair that links must share a rare shingle among its candidates (see
-   ``n_candidates``). Documents sharing one are drawn into the same cluster.
+1. A set stands for all documents that have it, however many they are.
+2. Two sets that link must share a rare shingle among its candidates (see
+   ``n_candidates``). Sets sharing one are drawn into the same cluster.
 3. Clusters are dealt out as tiles of bounded size. Inside a tile, documents are
    ordered by set size, so only those in the band of sizes that can link are
    compared: first by hashed bitmaps, whose bit counts bound the overlap from
@@ -64,43 +64,43 @@ def n_left_out(n: int, similarity: Fraction) -> int:
 
 def shingle_profiles(docs: DataFrame, id_col: str, text_col: str, words: int,
                      similarity: Fraction) -> DataFrame:
-    """Per row: the set's size and 128-bit digest, its candidates, and how many to leave out."""
+    """Per row: the set's size and digest, its candidates, and how many of them to leave out."""
 
     def profile(batches):
         mask = np.uint64((1 << CANDIDATE_BITS) - 1)
         for batch in batches:
-            sizes, digests, candidates, left_out = [], [], [], []
+            sizes, set_ids, candidates, left_out = [], [], [], []
             for s in shingle_sets(batch[1], words):
                 sizes.append(len(s))
-                digests.append(xxhash.xxh3_128_digest(s.tobytes()))
+                set_ids.append(xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63))
                 chosen = s[:n_candidates(len(s), similarity)] if len(s) else s
                 candidates.append((chosen & mask).astype(np.int64))
                 left_out.append(n_left_out(len(s), similarity) if len(s) else 0)
             yield pa.RecordBatch.from_arrays(
-                [batch[0], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                [batch[0], pa.array(sizes, pa.int64()), pa.array(set_ids, pa.int64()),
                  pa.array(candidates, pa.list_(pa.int64())), pa.array(left_out, pa.int32())],
-                ["doc_id", "n_shingles", "digest", "candidates", "left_out"])
+                ["doc_id", "n_shingles", "set_id", "candidates", "left_out"])
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(
-        profile, "doc_id long, n_shingles long, digest binary, candidates array<long>, left_out int")
+        profile, "doc_id long, n_shingles long, set_id long, candidates array<long>, left_out int")
 
 
-def candidate_links(sets: DataFrame) -> DataFrame:
-    """Links (a, b) between documents that share a candidate, as stars around the smallest id."""
-    rows = sets.select("doc_id", "left_out", F.explode("candidates").alias("candidate"))
-    shared = (rows.groupBy("candidate").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+def candidate_links(profiles: DataFrame) -> DataFrame:
+    """Links (a, b) between sets that share a candidate, as stars around the smallest set id."""
+    rows = profiles.select("set_id", "left_out", F.explode("candidates").alias("candidate"))
+    shared = rows.groupBy("candidate").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # rare candidates first; the last ones of this order are those left out
     kept = (rows.join(shared, "candidate")
-            .groupBy("doc_id", "left_out")
-            .agg(F.array_sort(F.collect_list(F.struct("n", "candidate"))).alias("shared"))
+            .groupBy("set_id", "left_out")
+            .agg(F.array_sort(F.collect_set(F.struct("n", "candidate"))).alias("shared"))
             .where(F.size("shared") > F.col("left_out"))
-            .select("doc_id", F.explode(F.slice("shared", 1, F.size("shared") - F.col("left_out")))
+            .select("set_id", F.explode(F.slice("shared", 1, F.size("shared") - F.col("left_out")))
                     .alias("kept"))
-            .select("doc_id", F.col("kept.candidate").alias("candidate")))
+            .select("set_id", F.col("kept.candidate").alias("candidate")))
     kept = stored(kept, "ngram-shared")
-    centres = kept.groupBy("candidate").agg(F.min("doc_id").alias("a"))
-    return (kept.join(centres, "candidate").where("a != doc_id")
-            .select("a", F.col("doc_id").alias("b")).distinct())
+    centres = kept.groupBy("candidate").agg(F.min("set_id").alias("a"))
+    return (kept.join(centres, "candidate").where("a != set_id")
+            .select("a", F.col("set_id").alias("b")).distinct())
 
 
 def link_sets(sets: list[np.ndarray], similarity: Fraction) -> list[int]:
@@ -153,7 +153,7 @@ def tile_links(clusters: DataFrame, docs: DataFrame, words: int, similarity: Fra
     """
     sizes = clusters.groupBy("component").agg(F.sum("n_shingles").alias("size"))
     total = sizes.agg(F.sum("size")).first()[0] or 0
-    n_tiles = total // TILE_SHINGLES * 4 + docs.sparkSession.sparkContext.defaultParallelism
+    n_tiles = total // TILE_SHINGLES * 8 + 8 * docs.sparkSession.sparkContext.defaultParallelism
     blocks = F.ceil(F.col("size") * 2 / TILE_SHINGLES)
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     others = F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))
@@ -196,23 +196,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     profiles = stored(shingle_profiles(docs, id_col, text_col, words, similarity), "ngram-profiles")
     named = profiles.where("n_shingles > 0 and doc_id is not null")
-    first_ids = named.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    # one document for each distinct set
-    firsts = stored(first_ids.select(F.col("first_id").alias("doc_id")), "ngram-firsts")
-    sets = named.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    clusters = (connected(candidate_links(sets)).withColumnRenamed("node", "doc_id")
-                .join(named.select("doc_id", "n_shingles").distinct(), "doc_id"))
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"),
-                        F.col(text_col).cast("string").alias("text"))
-    links = stored(tile_links(stored(clusters, "ngram-clusters"), texts, words, similarity),
-                   "ngram-links")
-    components = connected(links)
-    groups = (first_ids.join(components, F.col("first_id") == F.col("node"), "left")
-              .select("digest", F.coalesce("component", "first_id").alias("component_id")))
-    return (profiles.select("doc_id", "n_shingles", "digest")
-            .join(groups, "digest", "left")
+    # the document that shows a set's text to the tiles
+    sets = named.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"),
+                                       F.first("n_shingles").alias("n_shingles"))
+    clusters = (connected(candidate_links(named)).join(sets, F.col("node") == F.col("set_id"))
+                .select("component", "doc_id", "n_shingles"))
+    texts = (docs.select(F.col(id_col).cast("long").alias("doc_id"),
+                         F.col(text_col).cast("string").alias("text")))
+    components = connected(stored(
+        tile_links(stored(clusters, "ngram-clusters"), texts, words, similarity), "ngram-links"))
+    groups = (sets.join(components, F.col("doc_id") == F.col("node"), "left")
+              .select("set_id", F.coalesce("component", "doc_id").alias("component_id")))
+    return (profiles.select("doc_id", "n_shingles", "set_id")
+            .join(groups, "set_id", "left")
             .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id"))
+                    F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id")))
 
 
