@@ -37,14 +37,37 @@ BLOCK_TYPE = ("block string, doc_ids array<long>, sizes array<int>, positions bi
 
 
 def squeezed(numbers: np.ndarray) -> bytes:
-    """Small unsigned numbers, compressed byte plane by byte plane."""
-    planes = np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-    return zstandard.compress(planes.tobytes(), 3)
+    """Unsigned numbers in about as little room as their frequencies allow.
+
+    The length of every number in bits is compressed; its bits below the first one
+    follow, packed together for all numbers of a length.
+    """
+    lengths = np.frexp(numbers.astype(np.float64))[1].astype(np.uint8)
+    rest = []
+    for n_bits in range(2, 33):
+        own = numbers[lengths == n_bits].astype(np.uint32)
+        if len(own):
+            rest.append(np.packbits(np.stack([own >> np.uint32(k) & np.uint32(1) for k in range(n_bits - 1)])
+                                    .astype(np.uint8)).tobytes())
+    head = zstandard.compress(lengths.tobytes(), 1)
+    return len(head).to_bytes(8, "little") + head + b"".join(rest)
 
 
 def unsqueezed(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel()
+    at = 8 + int.from_bytes(data[:8], "little")
+    lengths = np.frombuffer(zstandard.decompress(data[8:at]), np.uint8)
+    numbers = (lengths > 0).astype(np.uint32)
+    for n_bits in range(2, 33):
+        own = np.flatnonzero(lengths == n_bits)
+        if len(own):
+            size = (len(own) * (n_bits - 1) + 7) // 8
+            bits = np.unpackbits(np.frombuffer(data, np.uint8, size, at), count=len(own) * (n_bits - 1))
+            value = np.full(len(own), 1 << (n_bits - 1), np.uint32)
+            for k, column in enumerate(bits.reshape(n_bits - 1, -1)):
+                value |= column.astype(np.uint32) << np.uint32(k)
+            numbers[own] = value
+            at += size
+    return numbers
 
 
 def squeezed_words(words: list[str]) -> bytes:
