@@ -44,3 +44,10 @@ def standardized_columns(model: PipelineModel, df: DataFrame, cols: Sequence[str
     arr = vector_to_array(F.col(vector))
     return model.transform(df).select(
         *keep, *[arr[i].alias(f"{prefix}{c}") for i, c in enumerate(cols)])
+
+
+def finite_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows whose columns all hold finite numbers, which is what a fit needs."""
+    for c in cols:
+        df = df.filter(F.abs(F.col(c)) < float("inf"))
+    return df

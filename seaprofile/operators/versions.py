@@ -60,13 +60,17 @@ def best_delivery_lines(lines: DataFrame, key: Sequence[str] = PROFILE_KEY) -> D
     """Lines of each profile's best delivery, each reading_id once.
 
     ``lines`` must already hold trimmed float ids (``profile_lines``). The best
-    delivery per profile is a max over one long, a hash aggregation combined
-    map-side; lines are then kept by a semi join on (profile, rank).
+    delivery, all lines received together, is the one holding the line of highest
+    rank: a max over one long, combined map-side. Its lines are then kept by a
+    semi join on (profile, receipt time).
     """
     cols = lines.columns
     ranked = lines.withColumn("_rank", delivery_rank())
-    best = ranked.groupBy(*key).agg(F.max("_rank").alias("_rank"))
-    kept = ranked.join(best, _on(ranked, best, [*key, "_rank"]), "left_semi")
+    best = (ranked.groupBy(*key).agg(F.max("_rank").alias("_rank"))
+            .withColumn("_received", F.col("_rank") % _RECEIPT_BOUND))
+    # the whole delivery stays, lines with a lower or no mode included
+    received = lines.withColumn("_received", F.unix_micros("received_at"))
+    kept = received.join(best, _on(received, best, [*key, "_received"]), "left_semi")
     return kept.dropDuplicates(["reading_id"]).select(*cols)
 
 
@@ -134,9 +138,11 @@ SELECT DISTINCT reading_id, platform_number, cycle_number, direction, mode_text
        latitude, longitude, position_qc, pres, pres_qc, pres_adjusted, pres_adjusted_qc,
        pres_adjusted_error, temp, temp_qc, temp_adjusted, temp_adjusted_qc, temp_adjusted_error,
        psal, psal_qc, psal_adjusted, psal_adjusted_qc, calib_comment, source_file, received_at
-FROM ({_PROFILE_LINES_SQL}) l
+FROM (SELECT *, max(data_mode) OVER (PARTITION BY platform_number, cycle_number, direction,
+                                                   received_at) AS delivery_mode
+      FROM ({_PROFILE_LINES_SQL}) l) d
 QUALIFY rank() OVER (PARTITION BY platform_number, cycle_number, direction
-                     ORDER BY data_mode DESC, received_at DESC) = 1
+                     ORDER BY delivery_mode DESC, received_at DESC) = 1
 """
 
 _LISTING_PATTERN = r"^([^/]+)/(\d+)/profiles/([RD])(\d+)_(\d+)(D?)\.nc$"

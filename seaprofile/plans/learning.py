@@ -17,6 +17,7 @@ from seaprofile.operators.features import (
     CLASSIFICATION_FEATURES,
     CLUSTER_FEATURES,
     REGRESSION_FEATURES,
+    finite_rows,
     fit_scaler,
     standardized_columns,
 )
@@ -204,7 +205,8 @@ def regression_results(spark: SparkSession, clean_rows: DataFrame
 
     metrics: model, rmse, r2 (test rows, about the test mean), n_test, is_best (linear on a tie).
     """
-    df = models.spread(sampling.train_test_split(clean_rows)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = finite_rows(clean_rows, (*REGRESSION_FEATURES, "temp_adjusted"))
+    df = models.spread(sampling.train_test_split(rows)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fitted = {kind: _fit_regressor(df, kind) for kind in REGRESSORS}
         rows = []
@@ -285,15 +287,20 @@ def capped_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.capped_sample(clean(spark, tables_dir), 50_000, 42)
 
 
-def _sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clustering sample; at most about 50,000 rows, so it is cheap to cache."""
-    return clustering_sample(clean(spark, tables_dir))
+# The clustering sample is dealt out the same way wherever it is fitted on.
+SAMPLE_PARTITIONS = 16
 
 
 def clustering_sample(clean_rows: DataFrame, cap: int = 50_000, seed: int = 42) -> DataFrame:
-    """The capped sample of a clean table, cached (its expected size is at most ``cap``)."""
+    """The capped sample of a clean table with finite features, in a fixed order."""
     sample = sampling.capped_sample(clean_rows, cap, seed)
-    return models.spread(sample).persist(StorageLevel.MEMORY_AND_DISK)
+    return (finite_rows(sample, CLUSTER_FEATURES).repartition(SAMPLE_PARTITIONS, "reading_id")
+            .sortWithinPartitions("reading_id", *CLUSTER_FEATURES))
+
+
+def _sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clustering sample, cached; it has about 50,000 rows at most."""
+    return clustering_sample(clean(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -302,7 +309,7 @@ def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     The sample is keyed, so the rows assigned are exactly the rows fitted on,
     recomputed rather than cached because the result is returned unevaluated.
     """
-    sample = sampling.capped_sample(clean(spark, tables_dir), 50_000, 42)
+    sample = clustering_sample(clean(spark, tables_dir))
     wm = clusters.fit_clusters(sample)
     return wm.assign(sample).select("reading_id", "cluster")
 
@@ -325,9 +332,9 @@ def kmeans_k_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
         sample.unpersist()
 
 
-def clustering_results(spark: SparkSession, clean_rows: DataFrame):
-    """Sample, fit and summarise water masses; (model, summary, sample size), all computed."""
-    sample = clustering_sample(clean_rows)
+def clustering_results(spark: SparkSession, rows: DataFrame):
+    """Fit and summarise water masses over ``rows``; (model, summary, row count), all computed."""
+    sample = finite_rows(rows, CLUSTER_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         wm = clusters.fit_clusters(sample)
         # one row per cluster (k rows), computed while the sample is cached
@@ -346,7 +353,7 @@ def water_mass_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Also writes the sample size and the centres in standardised units.
     """
-    wm, summary, size = clustering_results(spark, clean(spark, tables_dir))
+    wm, summary, size = clustering_results(spark, clustering_sample(clean(spark, tables_dir)))
     out = run_dir(spark, "water_mass_clustering")
     write_table(summary, f"{out}/summary")
     write_table(spark.createDataFrame([(size,)], "sample_size bigint"), f"{out}/sample_size")

@@ -73,8 +73,9 @@ def quarantine_invalid_readings(spark: SparkSession, tables_dir: str) -> DataFra
                            "temp_adjusted", "pres_adjusted_qc", "temp_adjusted_qc", "source_file"))
     view = as_analysis_view(lines, carry=("source_file",))
     out = run_dir(spark, "quarantine")
-    write_table(quality.with_outcome(view), f"{out}/outcomes", partition_by=("outcome",))
-    return quality.quarantine_part(spark.read.parquet(f"{out}/outcomes"))
+    outcomes = quality.with_outcome(view)
+    write_table(outcomes, f"{out}/outcomes", partition_by=("outcome",))
+    return quality.quarantine_part(spark.read.schema(outcomes.schema).parquet(f"{out}/outcomes"))
 
 
 def source_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

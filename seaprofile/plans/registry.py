@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaprofile.operators import arrivals, quality, registry, summaries, versions
@@ -101,14 +101,19 @@ def profile_index_upsert(spark: SparkSession, tables_dir: str, batches: int = 4)
     return current
 
 
-def receipt_ranges(lo, hi, batches: int):
-    """``batches`` equal receipt-time ranges covering [lo, hi], as (start, end) pairs.
+def receipt_ranges(lo: int, hi: int, batches: int) -> list[Column]:
+    """Conditions that split lines into ``batches`` ranges of receipt time, each line in one.
 
-    The last range includes ``hi``; the others exclude their end.
+    ``lo`` and ``hi`` are microseconds since 1970, so no time zone plays a part; the
+    first and the last range are open.
     """
-    span = (hi - lo) / batches
-    edges = [lo + span * b for b in range(batches)] + [hi]
-    return list(zip(edges[:-1], edges[1:]))
+    edges = [F.timestamp_micros(F.lit(lo + (hi - lo) * b // batches)) for b in range(1, batches)]
+    received = F.col("received_at")
+    if not edges:
+        return [F.lit(True)]
+    return [received < edges[0],
+            *[(received >= start) & (received < end) for start, end in zip(edges, edges[1:])],
+            received >= edges[-1]]
 
 
 def profile_version_upsert(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
@@ -120,16 +125,14 @@ def profile_version_upsert(spark: SparkSession, tables_dir: str, batches: int =
     version and the last one is returned.
     """
     lines = read_readings(spark, readings_path(tables_dir))
-    bounds = lines.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+    bounds = lines.agg(F.unix_micros(F.min("received_at")).alias("lo"),
+                       F.unix_micros(F.max("received_at")).alias("hi")).first()
     out = run_dir(spark, "profile_version_upsert")
     current = versions.profile_lines(lines.limit(0))
     if bounds.lo is None:
         return current
-    ranges = receipt_ranges(bounds.lo, bounds.hi, batches)
-    for b, (start, end) in enumerate(ranges):
-        last = b == len(ranges) - 1
-        t = F.col("received_at")
-        batch = lines.filter((t >= F.lit(start)) & ((t <= F.lit(end)) if last else (t < F.lit(end))))
+    for b, in_range in enumerate(receipt_ranges(bounds.lo, bounds.hi, batches)):
+        batch = lines.filter(in_range)
         current = versions.merge_versions(current, batch)
         write_table(current, f"{out}/v{b:05d}")
         current = spark.read.parquet(f"{out}/v{b:05d}")

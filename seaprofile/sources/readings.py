@@ -55,18 +55,19 @@ def read_readings(
     """Landed lines with their stored values unchanged, every line kept.
 
     ``fmt='csv'`` reads headed CSV files, every column as text, as the lines
-    land; ``reading_id`` and ``received_at`` are cast when present.
+    land; ``reading_id`` and ``received_at`` are cast. Columns are found by name,
+    whatever their order, and others than the known ones are ignored. A flag column
+    that the input lacks stays absent, since cleaning then takes every line as
+    unflagged; any other missing column is null.
     """
-    schema = readings_schema(columns)
+    stored = (spark.read.csv(path, header=True) if fmt == "csv"
+              else spark.read.format(fmt).load(path))
+    schema = T.StructType([f for f in readings_schema(columns)
+                           if f.name in stored.columns or f.name not in FLAGS])
     if fmt == "csv":
-        text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
-        df = spark.read.csv(path, header=True, schema=text_schema, enforceSchema=False)
-        casts = {
-            f.name: F.col(f.name).try_cast(f.dataType)
-            for f in schema
-            if not isinstance(f.dataType, T.StringType)
-        }
-        return df.withColumns(casts) if casts else df
+        return stored.select(*[
+            (F.col(f"`{f.name}`").try_cast(f.dataType) if f.name in stored.columns
+             else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema])
     return spark.read.schema(schema).format(fmt).load(path)
 
 
@@ -81,7 +82,7 @@ def scan_readings(spark: SparkSession, path: str, fmt: str = "parquet",
     ``carry`` names further landed columns to keep.
     """
     df = read_readings(spark, path, (*ANALYSIS_COLUMNS, *carry), fmt)
-    if good_flags is not None:
+    if good_flags is not None and all(flag in df.columns for flag in FLAGS):
         if "" in good_flags:
             raise ValueError("the empty string reads as a missing flag, not a good one")
         for flag in FLAGS:
@@ -94,5 +95,5 @@ def as_analysis_view(df: DataFrame, carry=()) -> DataFrame:
 
     ``carry`` names further landed columns kept unchanged after them.
     """
-    text = [c for c in ANALYSIS_COLUMNS if c != "reading_id"]
+    text = [c for c in ANALYSIS_COLUMNS if c != "reading_id" and (c in df.columns or c not in FLAGS)]
     return df.select("reading_id", *[blank_to_null(c).alias(c) for c in text], *carry)
