@@ -41,9 +41,10 @@ def committed_files(spark: SparkSession, target: str) -> DataFrame | None:
 
 
 def pending_files(spark: SparkSession, readings: str, target: str) -> DataFrame:
-    """Source files not yet committed, with their first receipt, oldest first."""
+    """Source files not yet committed, with their first and last receipt, oldest first."""
     files = (read_readings(spark, readings, ("source_file", "received_at"))
-             .groupBy("source_file").agg(F.min("received_at").alias("first_received_at")))
+             .groupBy("source_file").agg(F.min("received_at").alias("first_received_at"),
+                                         F.max("received_at").alias("last_received_at")))
     done = committed_files(spark, target)
     if done is not None:
         files = files.join(done.select("source_file"), "source_file", "left_anti")
@@ -55,17 +56,22 @@ def load_run(spark: SparkSession, readings: str, target: str, max_files: int = 1
     """Load up to ``max_files`` pending files in one run; returns how many were taken.
 
     ``commit=False`` stops the run after its rows are written and before they
-    are committed, as a crash at that point would.
+    are committed, as a crash at that point would. The lines are selected by their
+    receipt time first, which lets the Parquet reader skip what other runs load.
     """
     batch = pending_files(spark, readings, target).limit(max_files).select(
-        "source_file").collect()
+        "source_file", F.unix_micros("first_received_at").alias("first"),
+        F.unix_micros("last_received_at").alias("last")).collect()
     if not batch:
         return 0
     run_id = f"{time.time_ns():020d}"
     names = [r.source_file for r in batch]
     files = spark.createDataFrame([(n,) for n in names], "source_file string")
-    lines = scan_readings(spark, readings, carry=("source_file",)).join(
-        F.broadcast(files), "source_file", "left_semi")
+    received = F.col("received_at")
+    lines = (scan_readings(spark, readings, carry=("source_file", "received_at"))
+             .filter((received >= F.timestamp_micros(F.lit(min(r["first"] for r in batch))))
+                     & (received <= F.timestamp_micros(F.lit(max(r["last"] for r in batch)))))
+             .join(F.broadcast(files), "source_file", "left_semi"))
     write_table(quality.clean_readings(lines), f"{target}/{CLEAN}/run_id={run_id}")
     write_table(quality.stage_counts(lines).coalesce(1), f"{target}/{RUNS}/run_id={run_id}")
     if commit:
