@@ -33,6 +33,9 @@ SIMILARITY = Fraction(4, 5)
 # Shingles that the documents of one tile hold together.
 TILE_SHINGLES = 2_000_000
 
+# Places in tiles that are broadcast at most; more are joined to the texts by a shuffle.
+BROADCAST_PLACES = 1_000_000
+
 # Candidates are compared by so many bits of their hash. A chance match only costs a comparison.
 CANDIDATE_BITS = 48
 
@@ -168,6 +171,9 @@ def tile_links(clusters: DataFrame, docs: DataFrame, words: int, similarity: Fra
              .withColumn("tile", F.when((F.col("x") == 0) & (F.col("y") == 0),
                                         F.pmod(F.xxhash64("component"), F.lit(n_tiles)))
                          .otherwise(F.xxhash64("component", "x", "y"))))
+    tiles = stored(tiles.select("tile", "component", "x", "y", "doc_id"), "ngram-tiles")
+    if tiles.count() <= BROADCAST_PLACES:
+        tiles = F.broadcast(tiles)  # only the texts that a tile needs are moved
     rows = docs.join(tiles, "doc_id").select("tile", "component", "x", "y", "doc_id", "text")
 
     def link(table: pa.Table) -> pa.Table:
