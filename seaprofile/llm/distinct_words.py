@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seaprofile.llm.byte_pairs import SPLIT_PATTERN
-from seaprofile.llm.stored import stored
+from seaprofile.llm.stored import stored_by
 
 # A block is closed when it holds so many distinct words or positions.
 BLOCK_WORDS = 300_000
@@ -85,7 +85,10 @@ def unsqueezed_words(data: bytes) -> list[str]:
 
 def word_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 pattern: str = SPLIT_PATTERN) -> DataFrame:
-    """The corpus as blocks of documents, written to the shared folder."""
+    """The corpus as blocks of documents, written to the shared folder in buckets of blocks.
+
+    The positions thus stay where they are when the results of their words return.
+    """
 
     def gather(batches):
         split = regex.compile(pattern).findall
@@ -132,8 +135,8 @@ def word_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         if ids:
             yield block()
 
-    return stored(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
-                  .mapInArrow(gather, BLOCK_TYPE), "word-blocks")
+    return stored_by(docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
+                     .mapInArrow(gather, BLOCK_TYPE), "block", "word-blocks")
 
 
 def per_document(blocks: DataFrame, word_worker: Callable[[], Callable[[list[str]], list]],

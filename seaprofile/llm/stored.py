@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from seaprofile.sources.workspace import run_dir
@@ -17,3 +19,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     folder = run_dir(spark, job)
     df.write.option("compression", "zstd").parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
+
+
+def stored_by(df: DataFrame, key: str, job: str) -> DataFrame:
+    """Like ``stored``, in buckets of ``key``, so that grouping by it needs no shuffle."""
+    spark = df.sparkSession
+    name = f"stored_{uuid.uuid4().hex}"
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.write.format("parquet").option("compression", "zstd").option("path", run_dir(spark, job))
+     .bucketBy(n_buckets, key).saveAsTable(name))
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the files stay, and only this result reads them
+    return table
