@@ -47,8 +47,8 @@ def squeezed(numbers: np.ndarray) -> bytes:
     for n_bits in range(2, 33):
         own = numbers[lengths == n_bits].astype(np.uint32)
         if len(own):
-            rest.append(np.packbits(np.stack([own >> np.uint32(k) & np.uint32(1) for k in range(n_bits - 1)])
-                                    .astype(np.uint8)).tobytes())
+            bits = [(own >> np.uint32(k) & np.uint32(1)).astype(np.uint8) for k in range(n_bits - 1)]
+            rest.append(np.packbits(np.stack(bits)).tobytes())
     head = zstandard.compress(lengths.tobytes(), 1)
     return len(head).to_bytes(8, "little") + head + b"".join(rest)
 
