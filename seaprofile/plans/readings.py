@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seaprofile.operators import quality, sampling, summaries
 from seaprofile.plans.common import clean, readings_path, scan
-from seaprofile.sources.readings import as_analysis_view, read_readings, scan_readings, table_path
+from seaprofile.sources.readings import (
+    ANALYSIS_COLUMNS,
+    as_analysis_view,
+    read_readings,
+    scan_readings,
+    table_path,
+)
 from seaprofile.sources.registry import read_qc_flag_codes
 from seaprofile.sources.sinks import write_table
 from seaprofile.sources.workspace import run_dir
@@ -23,8 +29,9 @@ def readings_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Analysis columns with position and type, as read and after the numeric cast."""
-    return quality.schema_report(spark, scan(spark, tables_dir))
+    """Analysis columns of the stored table with position and type, and after the numeric cast."""
+    stored = spark.read.parquet(readings_path(tables_dir))
+    return quality.schema_report(spark, stored.select([c for c in ANALYSIS_COLUMNS if c in stored.columns]))
 
 
 def missing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

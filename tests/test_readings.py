@@ -82,6 +82,18 @@ def test_schema_report(spark, small):
     assert cast["time"] == "string"
 
 
+def test_schema_report_tells_stored_types(spark, tmp_path):
+    # made up for the test: a table whose latitude is stored as a float, without flags
+    spark.sql("select 'x' as time, 1f as latitude, '2' as longitude, '3' as pres_adjusted, "
+              "'4' as temp_adjusted, 5 as reading_id").write.parquet(f"{tmp_path}/float_readings.parquet")
+    rows = {(r.stage, r.position): (r.column_name, r.data_type)
+            for r in jobs.schema_report(spark, str(tmp_path)).collect()}
+    assert len(rows) == 12
+    assert rows["raw", 1] == ("reading_id", "int")
+    assert rows["raw", 3] == ("latitude", "float")
+    assert rows["cast", 3] == ("latitude", "double")
+
+
 def test_monthly_series_ordered(spark, small):
     months = [r.year_month for r in jobs.monthly_temperature_series(spark, small).collect()]
     assert months == sorted(months)
