@@ -15,6 +15,7 @@ from seaprofile.functions.numbers import NUMBER_PATTERN, is_number_text, parse_n
 from seaprofile.functions.text import (
     blank_to_null,
     platform_id,
+    trimmed,
     trimmed_platform,
     year_month,
 )
@@ -33,6 +34,7 @@ __all__ = [
     "parse_number",
     "parse_reading_time",
     "platform_id",
+    "trimmed",
     "trimmed_platform",
     "year_month",
 ]

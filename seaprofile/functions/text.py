@@ -18,11 +18,19 @@ def year_month(time_text: str | Column) -> Column:
     return F.substring(as_col(time_text), 1, 7)
 
 
+WHITE_SPACE = " \t\n\r\f\v"
+
+
+def trimmed(c: str | Column) -> Column:
+    """Text without the white space around it, tabs and line breaks included."""
+    return F.trim(as_col(c), F.lit(WHITE_SPACE))
+
+
 def trimmed_platform(c: str | Column = "platform_number") -> Column:
     """Float id text with surrounding white space removed ('9100003 ' -> '9100003')."""
-    return F.trim(as_col(c))
+    return trimmed(c)
 
 
 def platform_id(c: str | Column = "platform_number") -> Column:
     """Float id as a bigint, after trimming; text that is not an integer gives null."""
-    return F.trim(as_col(c)).try_cast("bigint")
+    return trimmed_platform(c).try_cast("bigint")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seaprofile.functions import depth_band, platform_id, year_month
+from seaprofile.functions import depth_band, platform_id, trimmed, trimmed_platform, year_month
 from seaprofile.operators.plain_sql import DEPTH_BAND_SQL, clean_sql
 from seaprofile.operators.versions import PROFILE_INDEX_LOAD_SQL
 from seaprofile.sources.registry import normalized_project
@@ -99,7 +99,7 @@ def reading_profile_keys(lines: DataFrame) -> DataFrame:
     """Distinct profile keys of landed lines: float id and cycle as integers, direction."""
     return (lines.filter(F.col("platform_number").isNotNull())
             .select(platform_id("platform_number").alias("platform_number"),
-                    F.trim("cycle_number").try_cast("int").alias("cycle_number"),
+                    trimmed("cycle_number").try_cast("int").alias("cycle_number"),
                     "direction")
             .distinct())
 
@@ -124,7 +124,7 @@ def reconcile_profiles(index_keys: DataFrame, reading_keys: DataFrame) -> DataFr
 def monthly_active_platforms(clean: DataFrame) -> DataFrame:
     """Distinct trimmed floats and clean rows per month, in month order."""
     return (clean.groupBy(year_month("time").alias("year_month"))
-            .agg(F.count_distinct(F.trim("platform_number")).alias("platforms"),
+            .agg(F.count_distinct(trimmed_platform("platform_number")).alias("platforms"),
                  F.count(F.lit(1)).alias("measurement_count"))
             .orderBy("year_month"))
 

@@ -11,10 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from seaprofile.functions import BAND_EDGES, BAND_LABELS, band_rank, depth_approx, depth_band, year_month
-from seaprofile.operators.plain_sql import CLEAN_READINGS_SQL, DEPTH_BAND_SQL, band_profile_sql
+from seaprofile.operators.features import finite_rows
+from seaprofile.operators.plain_sql import CLEAN_READINGS_SQL, DEPTH_BAND_SQL, band_profile_sql, clean_sql
+from seaprofile.operators.versions import PROFILE_VERSION_UPSERT_SQL
 from seaprofile.sources.readings import MEASUREMENTS
 
 
@@ -207,3 +210,43 @@ SELECT m.depth_range, m.month, m.measurement_count, m.avg_temp, m.avg_temp - bm.
 FROM m JOIN bm USING (depth_range)
 ORDER BY band_rank, month
 """
+
+
+def regional_trend(clean: DataFrame, cell: float = 10.0) -> DataFrame:
+    """Warming in °C per decade per map cell and depth band, without the seasonal cycle.
+
+    Each month's mean is compared with the mean of the same calendar month over all
+    years, and a line is fitted through these differences, every month weighing the
+    same. Rows with an infinite number or a time without year and month are left out;
+    a single month has no trend.
+    """
+    dated = finite_rows(clean, MEASUREMENTS).filter(F.col("time").rlike(r"^\d{4}-(0[1-9]|1[0-2])"))
+    region = ("lon_cell", "lat_cell", "depth_range")
+    month = F.substring("time", 1, 4).cast("int") * 12 + F.substring("time", 6, 2).cast("int")
+    monthly = (with_depth_band(dated)
+               .groupBy(F.floor(F.col("longitude") / cell).alias("lon_cell"),
+                        F.floor(F.col("latitude") / cell).alias("lat_cell"), "depth_range",
+                        month.alias("month"))
+               .agg(F.avg("temp_adjusted").alias("monthly_temp")))
+    season = W.partitionBy(*region, F.col("month") % 12)
+    anomaly = F.col("monthly_temp") - F.avg("monthly_temp").over(season)
+    slope = F.try_divide(F.covar_pop("anomaly", "month"), F.var_pop("month"))
+    return (monthly.withColumn("anomaly", anomaly).groupBy(*region)
+            .agg(F.count(F.lit(1)).alias("month_count"), (slope * 120).alias("trend")))
+
+
+REGIONAL_TREND_SQL = f"""
+WITH monthly AS (
+  SELECT CAST(floor(longitude / 10) AS BIGINT) AS lon_cell, CAST(floor(latitude / 10) AS BIGINT) AS lat_cell,
+         {DEPTH_BAND_SQL} AS depth_range, CAST(time[1:4] AS INTEGER) AS year,
+         CAST(time[6:7] AS INTEGER) AS month, avg(temp_adjusted) AS temp
+  FROM ({clean_sql(f"({PROFILE_VERSION_UPSERT_SQL}) v")}) c
+  WHERE regexp_matches(time, '^[0-9]{{4}}-(0[1-9]|1[0-2])') AND isfinite(latitude)
+    AND isfinite(longitude) AND isfinite(pres_adjusted) AND isfinite(temp_adjusted)
+  GROUP BY ALL),
+seasons AS (SELECT lon_cell, lat_cell, depth_range, month, avg(temp) AS usual FROM monthly GROUP BY ALL)
+SELECT lon_cell, lat_cell, depth_range, count(*) AS month_count,
+       CASE WHEN count(*) > 1 THEN regr_slope(temp - usual, year * 12 + month) * 120 END AS trend
+FROM monthly JOIN seasons USING (lon_cell, lat_cell, depth_range, month)
+GROUP BY ALL
+"""

@@ -83,14 +83,15 @@ def merge_versions(current: DataFrame, batch: DataFrame, key: Sequence[str] = PR
                    ) -> DataFrame:
     """Merge a batch of landed lines into a current-version table.
 
-    Only profiles present in the batch are recomputed; every other profile's
-    rows pass through untouched.
+    Profiles that the batch lacks have one delivery, which stays their best.
     """
-    incoming = profile_lines(batch).select(*current.columns)
-    touched_keys = incoming.select(*key).distinct()
-    untouched = current.join(touched_keys, _on(current, touched_keys, key), "left_anti")
-    touched = current.join(touched_keys, _on(current, touched_keys, key), "left_semi")
-    return untouched.unionByName(best_delivery_lines(touched.unionByName(incoming), key))
+    return best_delivery_lines(
+        current.unionByName(profile_lines(batch).select(*current.columns)), key)
+
+
+def profile_bucket(n_buckets: int, key: Sequence[str] = PROFILE_KEY) -> Column:
+    """The bucket of a profile, from 0; the float id must be trimmed."""
+    return F.pmod(F.xxhash64(*key), F.lit(n_buckets)).cast("int")
 
 
 def file_mode_rank(mode: str = "file_mode") -> Column:

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from seaprofile.operators import arrivals, quality, registry, summaries, versions
 from seaprofile.plans.common import clean_with, readings_path
+from seaprofile.sources.buckets import BUCKET, latest_buckets, read_buckets, write_buckets
 from seaprofile.sources.listing import load_listing
-from seaprofile.sources.readings import as_analysis_view, read_readings, table_path
+from seaprofile.sources.readings import READINGS_SCHEMA, as_analysis_view, read_readings, table_path
 from seaprofile.sources.registry import read_platforms
 from seaprofile.sources.sinks import write_table
 from seaprofile.sources.workspace import run_dir
 
+# Buckets of the current-version table: a merge rewrites those that its profiles fall into.
+VERSION_BUCKETS = 16
+
 
 def _platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_platforms(spark, table_path(tables_dir, "platforms"))
@@ -116,27 +120,47 @@ def receipt_ranges(lo: int, hi: int, batches: int) -> list[Column]:
             received >= edges[-1]]
 
 
+def merge_deliveries(batch: DataFrame, table: str, version: int,
+                     n_buckets: int = VERSION_BUCKETS) -> None:
+    """Merge a batch of landed lines into the current-version table kept at ``table``.
+
+    Only the buckets of the profiles in the batch are read and rewritten. ``n_buckets``
+    must stay the same over a table's life. Merging the same version again gives the
+    same table.
+    """
+    spark = batch.sparkSession
+    lines = versions.profile_lines(batch)
+    bucket = versions.profile_bucket(n_buckets)
+    touched = sorted(r[0] for r in lines.select(bucket).distinct().collect())
+    if not touched:
+        return
+    stored = latest_buckets(spark, table, before=version)
+    current = read_buckets(spark, table, {b: stored[b] for b in touched if b in stored}, batch.schema)
+    merged = versions.merge_versions(current, batch)
+    write_buckets(merged.withColumn(BUCKET, bucket), table, version, touched)
+
+
+def current_profiles(spark: SparkSession, table: str) -> DataFrame:
+    """The current-version table that ``merge_deliveries`` keeps."""
+    return read_buckets(spark, table, latest_buckets(spark, table), READINGS_SCHEMA)
+
+
 def profile_version_upsert(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:
     """Current version of every profile, built by merging batches of deliveries in receipt order.
 
     Batches are equal ranges of receipt time, selected with plain comparisons
     on ``received_at`` that the Parquet reader applies to row-group statistics
-    (lines are stored in receipt order); each merged table is written as a new
-    version and the last one is returned.
+    (lines are stored in receipt order).
     """
     lines = read_readings(spark, readings_path(tables_dir))
     bounds = lines.agg(F.unix_micros(F.min("received_at")).alias("lo"),
                        F.unix_micros(F.max("received_at")).alias("hi")).first()
-    out = run_dir(spark, "profile_version_upsert")
-    current = versions.profile_lines(lines.limit(0))
     if bounds.lo is None:
-        return current
-    for b, in_range in enumerate(receipt_ranges(bounds.lo, bounds.hi, batches)):
-        batch = lines.filter(in_range)
-        current = versions.merge_versions(current, batch)
-        write_table(current, f"{out}/v{b:05d}")
-        current = spark.read.parquet(f"{out}/v{b:05d}")
-    return current
+        return versions.profile_lines(lines.limit(0))
+    out = run_dir(spark, "profile_version_upsert")
+    for version, in_range in enumerate(receipt_ranges(bounds.lo, bounds.hi, batches)):
+        merge_deliveries(lines.filter(in_range), out, version)
+    return current_profiles(spark, out)
 
 
 def current_band_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

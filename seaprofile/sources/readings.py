@@ -58,9 +58,10 @@ def read_readings(
     land; ``reading_id`` and ``received_at`` are cast. Columns are found by name,
     whatever their order, and others than the known ones are ignored. A flag column
     that the input lacks stays absent, since cleaning then takes every line as
-    unflagged; any other missing column is null.
+    unflagged; any other missing column is null. Quotes inside a value are doubled,
+    and values can hold line breaks, so one task reads each CSV file.
     """
-    stored = (spark.read.csv(path, header=True) if fmt == "csv"
+    stored = (spark.read.csv(path, header=True, escape='"', multiLine=True) if fmt == "csv"
               else spark.read.format(fmt).load(path))
     schema = T.StructType([f for f in readings_schema(columns)
                            if f.name in stored.columns or f.name not in FLAGS])

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seaprofile.functions import trimmed
+
 PLATFORMS_SCHEMA = T.StructType(
     [
         T.StructField("platform_number", T.LongType()),
@@ -30,7 +32,7 @@ def read_platforms(spark: SparkSession, path: str) -> DataFrame:
 
 def normalized_project(c: str = "project_name"):
     """Project name trimmed and upper-cased, so spellings of one project agree."""
-    return F.upper(F.trim(F.col(c)))
+    return F.upper(trimmed(c))
 
 
 def read_qc_flag_codes(spark: SparkSession, path: str) -> DataFrame:

@@ -14,10 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from seaprofile.functions import BAND_LABELS, band_rank, depth_band, parse_reading_time, year_month
-from seaprofile.operators import quality, versions
+from seaprofile.operators import quality
+from seaprofile.plans.registry import merge_deliveries
 from seaprofile.sources.readings import READINGS_SCHEMA, as_analysis_view
 from seaprofile.sources.sinks import write_table
 
@@ -133,44 +133,13 @@ def monthly_series_to_table(spark: SparkSession, landing: str, out: str, checkpo
 def profile_versions_to_table(spark: SparkSession, landing: str, out: str, checkpoint: str,
                               max_files_per_trigger: int = 1, available_now: bool = True
                               ) -> StreamingQuery:
-    """Merge each micro-batch of deliveries into the current-version table.
+    """Merge each micro-batch of deliveries into the current-version table at ``out``.
 
-    Version N of the table (``{out}/versions/v=N``) is the merge of batch N into
-    the latest version before it; a log (``{out}/log``) records finished
-    versions. Replaying batch N after a failure recomputes version N from the
-    same inputs and overwrites it.
+    A batch rewrites only the buckets of its own profiles. Replaying it after a
+    failure merges the same lines into the same earlier version again. Read the
+    table with ``current_profiles``.
     """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        sp = batch.sparkSession
-        log = _read_or_none(sp, f"{out}/log")
-        previous = None
-        if log is not None:
-            previous = log.filter(F.col("version") < batch_id).agg(F.max("version")).first()[0]
-        if previous is None:
-            current = versions.profile_lines(batch.limit(0))
-        else:
-            current = sp.read.parquet(f"{out}/versions/v={previous}").select(
-                *READINGS_SCHEMA.fieldNames())
-        merged = versions.merge_versions(current, batch)
-        write_table(merged, f"{out}/versions/v={batch_id}", mode="overwrite")
-        write_table(sp.createDataFrame([(batch_id,)], "version bigint"),
-                    f"{out}/log/entry={batch_id}", mode="overwrite")
-
     stream = landed_stream(spark, landing, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(merge)
+    writer = (stream.writeStream.foreachBatch(lambda batch, number: merge_deliveries(batch, out, number))
               .option("checkpointLocation", checkpoint))
     return _run(writer, available_now)
-
-
-def current_profile_table(spark: SparkSession, out: str) -> DataFrame:
-    """The latest finished version of the table kept by ``profile_versions_to_table``."""
-    last = spark.read.parquet(f"{out}/log").agg(F.max("version")).first()[0]
-    return spark.read.parquet(f"{out}/versions/v={last}").select(*READINGS_SCHEMA.fieldNames())
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-

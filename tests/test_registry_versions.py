@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from seaprofile.operators import arrivals, registry, versions
 from seaprofile.plans import registry as jobs
+from seaprofile.sources.buckets import latest_buckets
 from seaprofile.sources.readings import read_readings, table_path
+from seaprofile.sources.workspace import run_dir
 
 CASES = [
     (jobs.readings_enrich_platform, registry.READINGS_ENRICH_PLATFORM_SQL),
@@ -62,3 +64,20 @@ def test_delayed_mode_replaces_real_time(spark):
     out = versions.current_versions(df).collect()
     assert sorted(r.reading_id for r in out) == [3, 4]
     assert {r.platform_number for r in out} == {"9100001"}
+
+
+def test_merge_rewrites_only_the_buckets_of_its_profiles(spark, small):
+    lines = read_readings(spark, table_path(small, "float_readings"))
+    table = run_dir(spark, "merge-test")
+    jobs.merge_deliveries(lines, table, 0)
+    before = latest_buckets(spark, table)
+    one = lines.filter("platform_number is not null").limit(1)
+    jobs.merge_deliveries(one, table, 1)
+    after = latest_buckets(spark, table)
+    assert len(before) > 1 and set(before.values()) == {0}
+    assert sorted(after.values()) == [0] * (len(before) - 1) + [1]
+    # the line was there already, so merging it again changes nothing
+    whole = versions.current_versions(lines)
+    assert_same_rows(jobs.current_profiles(spark, table).toPandas(), whole.toPandas())
+    jobs.merge_deliveries(one.limit(0), table, 2)
+    assert latest_buckets(spark, table) == after
