@@ -359,3 +359,14 @@ def water_mass_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_table(spark.createDataFrame([(size,)], "sample_size bigint"), f"{out}/sample_size")
     write_table(wm.centres_frame(spark), f"{out}/centres")
     return spark.read.parquet(f"{out}/summary")
+
+
+def cluster_profile_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the readings of each water mass, fitted on all clean rows, spread over the depth bands."""
+    rows = finite_rows(clean(spark, tables_dir), CLUSTER_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    out = run_dir(spark, "cluster_profile_summary")
+    try:
+        write_table(clusters.band_shares(clusters.fit_clusters(rows).assign(rows)), out)
+    finally:
+        rows.unpersist()
+    return spark.read.parquet(out)

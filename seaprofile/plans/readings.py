@@ -7,12 +7,17 @@ shared folder (see ``seaprofile.sources.workspace``) and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seaprofile.operators import quality, sampling, summaries
 from seaprofile.plans.common import clean, readings_path, scan
 from seaprofile.sources.readings import (
     ANALYSIS_COLUMNS,
+    FLAGS,
     as_analysis_view,
     read_readings,
     scan_readings,
@@ -163,3 +168,21 @@ def qc_flag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seasonal_anomaly_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per depth band and calendar month: mean temperature and its departure from the band mean."""
     return summaries.seasonal_anomaly(clean(spark, tables_dir))
+
+
+def clean_csv_deliveries(spark: SparkSession, deliveries: Mapping[str, str]) -> DataFrame:
+    """Clean deliveries of headed CSV files, each with columns of its own; written.
+
+    ``deliveries`` maps a name to the folder or file. A delivery that lacks a flag
+    column is not filtered on flags at all; ``missing_flags`` beside the clean table
+    says which those are.
+    """
+    parts, missing = [], []
+    for name, path in deliveries.items():
+        view = scan_readings(spark, path, "csv")
+        missing += [(name, flag) for flag in FLAGS if flag not in view.columns]
+        parts.append(quality.clean_readings(view, keep=()).select(F.lit(name).alias("delivery"), "*"))
+    out = run_dir(spark, "clean_csv_deliveries")
+    write_table(spark.createDataFrame(missing, "delivery string, missing_flag string"), f"{out}/missing_flags")
+    write_table(reduce(DataFrame.unionByName, parts), f"{out}/clean")
+    return spark.read.parquet(f"{out}/clean")
