@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,28 @@ def test_a_shared_passage_is_found_wherever_it_stands(docs):
     assert cut[8] == dict(TEXTS)[8] and text not in cut[9]
 
 
+def test_a_passage_stays_whole_when_bits_of_it_stand_elsewhere(spark):
+    draw = random.Random(5)
+
+    def prose(words):
+        return " ".join("".join(draw.choices("etaoinshrdlu", k=draw.randint(3, 7))) for _ in range(words))
+
+    passage = prose(52)
+    texts = [f"{prose(9)} {passage[i:i + 60]} {prose(9)}" for i in range(0, len(passage), 45)]
+    first, copy = len(texts), len(texts) + 1
+    texts += [f"{prose(80)} {passage} {prose(80)}", f"{prose(80)} {passage} {prose(80)}"]
+    texts.append(texts[copy])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {(r.doc_id, r.first_doc_id): texts[r.doc_id][r.start:r.end]
+            for r in substring_dedup.repeated_passages(docs).collect()}
+    assert rows.keys() == {(first, first), (copy, first), (copy, copy), (copy + 1, first), (copy + 1, copy)}
+    assert rows[copy, first] in passage and len(rows[copy, first]) >= len(passage) - 112
+    assert rows[copy + 1, copy] == texts[copy]
+    cut = {r.doc_id: r.text for r in substring_dedup.drop_repeated_passages(docs).collect()}
+    assert cut[first] == texts[first] and cut[copy + 1] == ""
+    assert cut[copy] == texts[copy].replace(rows[copy, first], "")
+
+
 def test_bpe_gives_back_every_text(docs):
     rows = byte_bpe.decode_corpus(byte_bpe.encode_corpus(docs)).collect()
     assert (sorted((r.doc_id or 0, bytes(r.decoded).decode()) for r in rows)
