@@ -1,10 +1,11 @@
 """Finding and masking personal data in whole texts.
 
 Addresses, card and phone numbers follow strict patterns and checks, and are always
-reported. Credentials have no such form. Several weak labelers vote on every
-candidate: regular expressions, a word list and the context. How reliable each
-labeler is follows from how they agree over the whole corpus, by expectation
-maximisation, and the resulting probabilities train the classifier that decides.
+reported. Credentials, names of persons and postal addresses have no such form.
+Several weak labelers vote on every candidate: regular expressions, word lists and the
+context. How reliable each labeler is follows from how they agree over the whole corpus,
+by expectation maximisation, and the resulting probabilities train the classifier of
+each kind that decides.
 """
 
 from __future__ import annotations
@@ -18,7 +19,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("email", "ip", "card", "phone", "credential")
+from seaprofile.llm.gazetteers import (
+    ADDRESS_WORDS,
+    GIVEN_NAMES,
+    NAME_WORDS,
+    STREET_ENDINGS,
+    STREETS_AFTER,
+    STREETS_BETWEEN,
+    STREETS_FIRST,
+    TITLES,
+)
+
+KINDS = ("email", "ip", "card", "phone", "credential", "address", "name")
 BASE_KINDS = KINDS[:4]
 LEAST_PROBABILITY = 0.9
 
@@ -34,9 +46,32 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Z
 # Words that announce a credential.
 CREDENTIAL_WORDS = frozenset((
     "token", "secret", "password", "passwd", "pwd", "key", "apikey", "api_key", "access_key",
-    "secret_key", "auth", "credential", "credentials", "bearer"))
-WORD = re.compile(r"[A-Za-z_]+")
+    "secret_key", "auth", "credential", "credentials", "bearer", "passphrase", "passwort", "contraseña"))
+# Of these, the ones whose value can be a plain word.
+PASSWORD_WORDS = frozenset(("password", "passwd", "pwd", "passphrase", "passwort", "contraseña"))
+WORD = re.compile(r"[^\W\d]+")
 CONTEXT_CHARS = 40
+LINKS = ("is", "was", "ist", "est", "es")
+
+# The whole value after an assignment or a credential word; only a quoted one can hold spaces.
+VALUE = r"""(?:"([^"\n]++)"|'([^'\n]++)'|([^\s"'=:]\S*+))"""
+ASSIGNED = re.compile(r"[=:][ \t]*+" + VALUE)
+ANNOUNCED = re.compile(rf"[ \t]++(?:(?:{'|'.join(LINKS)})[ \t]++)?+" + VALUE)
+LEAST_VALUE = 4
+
+CAPITAL = "[A-ZÀ-ÖØ-Þ]"
+NAME = re.compile(rf"(?<!\w){CAPITAL}[\w'’-]*+\.?(?: {CAPITAL}[\w'’-]*+(?:\.(?= {CAPITAL}))?)++")
+HOUSE = re.compile(r"(?<![\w.,/-])[0-9]{1,5}[A-Za-z]?(?![\w/-])")
+STREET_AFTER = re.compile(
+    rf",? (?:(?:{CAPITAL}|[0-9])[\w.'’-]* ){{1,4}}?(?:{STREETS_AFTER})\b"
+    rf"|,? (?:bis |ter )?(?i:{STREETS_BETWEEN}) (?:[\w'’-]+ ){{0,3}}?(?:[dl]['’])?{CAPITAL}[\w'’-]+")
+STREET_BEFORE = re.compile(
+    rf"(?<!\w)(?:{CAPITAL}[\w-]*(?: {CAPITAL}[\w-]*)?(?i:{STREET_ENDINGS})"
+    rf"|(?:{STREETS_FIRST}) (?:[\w'’-]+ ){{0,3}}?{CAPITAL}[\w'’-]+,?) $")
+TOWN_NAME = rf"{CAPITAL}[\w-]+(?: {CAPITAL}[\w-]+)*"
+TOWN = re.compile(
+    rf"(?:,? [0-9]{{4,5}} {TOWN_NAME}|,? {TOWN_NAME},? [A-Z]{{2}} [0-9]{{5}}(?:-[0-9]{{4}})?"
+    rf"|,? {TOWN_NAME},? [A-Z]{{1,2}}[0-9][0-9A-Z]? [0-9][A-Z]{{2}}|, {TOWN_NAME})(?!\w)")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -76,38 +111,120 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
-    """Runs of letters and digits that could be a credential, outside the spans found already."""
-    if not DIGIT.search(text):
-        return []
-    return [m.span() for m in CANDIDATE.finditer(text)
-            if not any(m.start() < end and start < m.end() for _, start, end in taken)]
+def values(text: str) -> list[tuple[int, int]]:
+    """Whole values that an assignment or a credential word announces."""
+    matches = list(ASSIGNED.finditer(text))
+    lower = text.replace("\u0130", "I").lower()  # the one letter that grows in lower case
+    for word in CREDENTIAL_WORDS:
+        at = lower.find(word)
+        while at >= 0:
+            at += len(word)
+            if m := ANNOUNCED.match(text, at):
+                matches.append(m)
+            at = lower.find(word, at)
+    found = []
+    for m in matches:
+        start, end = m.span(m.lastindex)
+        if m.lastindex == 3:
+            end = start + len(text[start:end].rstrip(".,;)]}>\"'"))
+        if end - start >= LEAST_VALUE:
+            found.append((start, end))
+    return found
 
 
-def votes_and_traits(text: str, start: int, end: int) -> tuple[tuple[int, ...], tuple[int, ...]]:
-    """The labelers' votes (1 credential, -1 none, 0 unsure) and the classifier's traits."""
+def names(text: str) -> list[tuple[int, int]]:
+    """Capitalised words after a title, or from a given name on."""
+    found = []
+    for m in NAME.finditer(text):
+        start = m.start()
+        for word in m.group().split(" "):
+            titled = word.rstrip(".").lower() in TITLES and start + len(word) < m.end()
+            if titled or word in GIVEN_NAMES and start + len(word) < m.end():
+                found.append((start, m.end()))
+                break
+            start += len(word) + 1
+    return found
+
+
+def addresses(text: str) -> list[tuple[int, int]]:
+    """House numbers with their street, and the town if it follows."""
+    found = []
+    for m in HOUSE.finditer(text):
+        start, end = m.span()
+        if after := STREET_AFTER.match(text, end):
+            end = after.end()
+        elif before := STREET_BEFORE.search(text[max(0, start - 60):start]):
+            start -= len(before.group())
+        else:
+            continue
+        town = TOWN.match(text, end)
+        found.append((start, town.end() if town else end))
+    return found
+
+
+def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """(kind, start, end) of what could be a credential, an address or a name.
+
+    They lie outside the spans found already, but can overlap each other.
+    """
+    proposals = {("credential", *span) for span in values(text)}
+    proposals.update(("name", *span) for span in names(text))
+    if DIGIT.search(text):
+        proposals.update(("credential", *m.span()) for m in CANDIDATE.finditer(text))
+        proposals.update(("address", *span) for span in addresses(text))
+    return sorted(p for p in proposals if not any(p[1] < end and start < p[2] for _, start, end in taken))
+
+
+def votes_and_traits(text: str, kind: str, start: int, end: int) -> tuple[tuple[int, ...], tuple[int, ...]]:
+    """The labelers' votes (1 yes, -1 no, 0 unsure) and the classifier's traits."""
+    if kind == "credential":
+        return credential_votes(text, start, end)
+    value = text[start:end]
+    words = WORD.findall(text[max(0, start - CONTEXT_CHARS):start].lower())[-3:]
+    if kind == "name":
+        parts = value.split(" ")
+        titled = parts[0].rstrip(".").lower() in TITLES
+        votes = (1 if titled or parts[0] in GIVEN_NAMES else -1, 1 if len(parts) <= 4 else -1,
+                 1 if titled else 0, 1 if NAME_WORDS.intersection(words) else 0,
+                 -1 if any(p.isupper() and len(p) > 2 for p in parts) else 1)
+    else:
+        votes = (1, 1 if re.search(r"[0-9]{4,5}(?:-[0-9]{4})?$|[0-9]{4,5} \D+$", value) else 0,
+                 1 if ADDRESS_WORDS.intersection(words) else 0, -1 if "\n" in value else 1)
+    return votes, votes
+
+
+def credential_votes(text: str, start: int, end: int) -> tuple[tuple[int, ...], tuple[int, ...]]:
     value = text[start:end]
     before = text[max(0, start - CONTEXT_CHARS):start]
     words = WORD.findall(before.lower())
+    linked = len(words) > 1 and words[-1] in LINKS
+    word = words[-2 if linked else -1] if words else ""
+    last_part = word.rsplit("_", 1)[-1]
     changes = sum(a.isdigit() != b.isdigit() for a, b in zip(value, value[1:]))
     is_hex = not value.lower().strip("0123456789abcdef")
-    listed = bool(words) and words[-1] in CREDENTIAL_WORDS
-    assigned = before.rstrip("\"' ").endswith(("=", ":"))
+    listed = word in CREDENTIAL_WORDS or last_part in CREDENTIAL_WORDS
+    assigned = before.rstrip("\"' ").endswith(("=", ":")) or listed and (linked or word == "bearer")
     quoted = before.endswith(('"', "'")) and text[end:end + 1] in ('"', "'")
+    password = assigned and last_part in PASSWORD_WORDS
+    prose = not password and (value.isalpha() or " " in value)
+    mixed = sum((value.lower() != value, value.upper() != value, changes > 0,
+                 not value.replace("_", "").replace("-", "").isalnum())) >= 3
     votes = (
         1 if is_hex and len(value) >= 16 else 0,
-        1 if changes >= 4 else -1 if changes == 1 else 0,
+        1 if changes >= 4 else -1 if changes == 1 and not password else 0,
         1 if listed else -1,
         1 if assigned else -1,
         1 if quoted else 0,
+        1 if password or mixed and " " not in value else -1 if prose else 0,
     )
     traits = (int(is_hex), int(len(value) >= 16), int(len(value) >= 32), min(changes, 6),
-              int(listed), int(assigned), int(quoted))
+              int(listed), int(assigned), int(quoted), int(listed and assigned), int(password),
+              int(prose), int(mixed))
     return votes, traits
 
 
 @dataclass
-class CredentialClassifier:
+class SpanClassifier:
     """A logistic model over a candidate's traits, and how reliable each labeler was."""
 
     weights: np.ndarray
@@ -119,10 +236,10 @@ class CredentialClassifier:
 
 
 def agreement(votes: np.ndarray, n: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of each vote pattern being a credential, and each labeler's reliability.
+    """Probability of each vote pattern being right, and each labeler's reliability.
 
     Expectation maximisation over independent labelers, each with its own chance of
-    every vote for either truth; it starts from the majority.
+    every vote for either truth; it starts from the majority. An unsure labeler says nothing.
     """
     truth = np.clip(0.5 + votes.sum(axis=1) / (2 * votes.shape[1]), 0.05, 0.95)
     for _ in range(rounds):
@@ -131,7 +248,7 @@ def agreement(votes: np.ndarray, n: np.ndarray, rounds: int = 100) -> tuple[np.n
         reliability = []
         for column in votes.T:
             right = 0.0
-            for vote in (-1, 0, 1):
+            for vote in (-1, 1):
                 cast = column == vote
                 # one made-up vote for each truth, in favour of the labeler, keeps chances above 0
                 yes = ((n * truth)[cast].sum() + (1.5 if vote > 0 else 0.5)) / ((n * truth).sum() + 2.5)
@@ -143,26 +260,29 @@ def agreement(votes: np.ndarray, n: np.ndarray, rounds: int = 100) -> tuple[np.n
     return truth, np.array(reliability)
 
 
-def fit_credentials(docs: DataFrame, text_col: str = "text") -> CredentialClassifier | None:
-    """The classifier trained on the votes over all documents; None if there is no candidate.
+def fit_classifiers(docs: DataFrame, text_col: str = "text") -> dict[str, SpanClassifier]:
+    """One classifier for each kind with candidates, trained on the votes over all documents.
 
     The driver receives counts per pattern of votes and traits, whose number is fixed.
     """
 
     def vote(batches):
         for batch in batches:
-            rows = [votes_and_traits(text, *span) for text in batch[0].to_pylist() if text
+            rows = [(span[0], *votes_and_traits(text, *span)) for text in batch[0].to_pylist() if text
                     for span in candidates(text, base_spans(text))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([list(r[k]) for r in rows], pa.list_(pa.int32())) for k in (0, 1)],
-                ["votes", "traits"])
+                [pa.array([r[0] for r in rows], pa.string()),
+                 *(pa.array([list(r[k]) for r in rows], pa.list_(pa.int32())) for k in (1, 2))],
+                ["kind", "votes", "traits"])
 
     rows = (docs.select(F.col(text_col).cast("string"))
-            .mapInArrow(vote, "votes array<int>, traits array<int>")
-            .groupBy("votes", "traits").agg(F.count(F.lit(1)).alias("n"))
-            .orderBy("votes", "traits").collect())
-    if not rows:
-        return None
+            .mapInArrow(vote, "kind string, votes array<int>, traits array<int>")
+            .groupBy("kind", "votes", "traits").agg(F.count(F.lit(1)).alias("n"))
+            .orderBy("kind", "votes", "traits").collect())
+    return {kind: fitted([r for r in rows if r.kind == kind]) for kind in {r.kind for r in rows}}
+
+
+def fitted(rows: list) -> SpanClassifier:
     n = np.array([float(r.n) for r in rows])
     truth, reliability = agreement(np.array([r.votes for r in rows]), n)
     x = np.array([[*r.traits, 1] for r in rows], float)
@@ -172,16 +292,23 @@ def fit_credentials(docs: DataFrame, text_col: str = "text") -> CredentialClassi
         gradient = x.T @ (n * (truth - p)) - 0.01 * weights
         hessian = (x * (n * p * (1 - p))[:, None]).T @ x + 0.01 * np.eye(len(weights))
         weights += np.clip(np.linalg.solve(hessian, gradient), -2, 2)
-    return CredentialClassifier(weights, reliability.tolist())
+    return SpanClassifier(weights, reliability.tolist())
 
 
-def all_spans(text: str, classifier: CredentialClassifier | None) -> list[tuple[str, int, int]]:
+def all_spans(text: str, classifiers: dict[str, SpanClassifier]) -> list[tuple[str, int, int]]:
     """Every span of personal data, by kind, then by start. Base spans come first."""
     spans = base_spans(text)
-    if classifier and (open_spans := candidates(text, spans)):
-        traits = [votes_and_traits(text, *span)[1] for span in open_spans]
-        chosen = classifier.probability(traits) >= LEAST_PROBABILITY
-        spans += [("credential", *span) for span, yes in zip(open_spans, chosen) if yes]
+    open_spans = candidates(text, spans) if classifiers else []
+    for kind in KINDS[len(BASE_KINDS):]:
+        own = [s for s in open_spans if s[0] == kind]
+        if own and kind in classifiers:
+            traits = [votes_and_traits(text, *span)[1] for span in own]
+            chosen = classifiers[kind].probability(traits) >= LEAST_PROBABILITY
+            free = 0
+            for span in sorted((s for s, yes in zip(own, chosen) if yes), key=lambda s: (s[1], -s[2])):
+                if span[1] >= free:
+                    spans.append(span)
+                    free = span[2]
     return spans
 
 
@@ -191,7 +318,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Null and empty texts have none. Spans of one kind never overlap; those of different
     kinds can.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(fit_credentials(docs, text_col))
+    shipped = docs.sparkSession.sparkContext.broadcast(fit_classifiers(docs, text_col))
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
     def find(batches):
@@ -217,7 +344,7 @@ def masked(text: str, spans: list[tuple[str, int, int]]) -> str:
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data masked in its text; null texts stay null."""
-    shipped = docs.sparkSession.sparkContext.broadcast(fit_credentials(docs, text_col))
+    shipped = docs.sparkSession.sparkContext.broadcast(fit_classifiers(docs, text_col))
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series) -> pd.Series:

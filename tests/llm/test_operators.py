@@ -176,6 +176,25 @@ def test_personal_data_is_masked(spark, docs):
     assert masked[105] == 'set token = "<CREDENTIAL>" here' and masked[6] == LONG
 
 
+def test_passwords_names_and_addresses_are_masked_whole(spark):
+    # invented credentials, persons and addresses
+    texts = {
+        "set password = correcthorse now": "set password = <CREDENTIAL> now",
+        'password: "tr0ub4dor&3!" ok': 'password: "<CREDENTIAL>" ok',
+        "my password is Hunter!two today": "my password is <CREDENTIAL> today",
+        'secret_key = "wJalrX/K7MDENG+bPxRfi/CYEXAMPLE=" x': 'secret_key = "<CREDENTIAL>" x',
+        "Dear John Smith, hello": "Dear <NAME>, hello",
+        "ask Dr. Maria Keller about it": "ask <NAME> about it",
+        "lives at 12 Baker Street, London NW1 6XE now": "lives at <ADDRESS> now",
+        "wohnt Hauptstraße 5, 10115 Berlin seit": "wohnt <ADDRESS> seit",
+        "habite 12 rue de la Paix, 75002 Paris": "habite <ADDRESS>",
+        **{t: t for t in ("the key point is that", "count = total", "The secret sauce", "note: the end")},
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = [r.text for r in personal_data.mask_personal_data(docs).orderBy("doc_id").collect()]
+    assert masked == list(texts.values())
+
+
 def test_stages_take_odd_and_empty_tables(spark, docs, tmp_path):
     folder = str(tmp_path)
     docs.write.parquet(f"{folder}/documents.parquet")
