@@ -11,6 +11,7 @@ from seaprofile.llm import (
     byte_bpe,
     exact_dedup,
     fingerprints,
+    language_id,
     ngram_join,
     packing,
     personal_data,
@@ -105,3 +106,11 @@ def version_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that several documents share, with the first document that has each."""
     return substring_dedup.repeated_passages(documents(spark, tables_dir))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, tables_dir)
+    model = language_id.fit_languages(docs.where(~language_id.held_out()))
+    return (language_id.identify_languages(docs, model)
+            .select("doc_id", language_id.held_out().alias("held_out"), "lang_pred", "score"))
