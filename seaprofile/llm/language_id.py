@@ -54,12 +54,17 @@ class LanguageModel:
     bits: np.ndarray
 
 
+@lru_cache(maxsize=1)
+def shared_symbols() -> np.ndarray:
+    """The shared symbol of every letter among all code points, and 0 for the others."""
+    letters = np.fromiter((chr(p).isalpha() for p in range(0x110000)), bool, 0x110000)
+    return np.where(letters, 1 + OWN_SYMBOLS + np.arange(0x110000) % SHARED_SYMBOLS, 0).astype(np.uint8)
+
+
 @lru_cache(maxsize=4)
 def symbol_table(frequent: str) -> np.ndarray:
     """The symbol of every code point; 0 is the separator."""
-    points = np.arange(0x110000)
-    letters = np.fromiter((chr(p).isalpha() for p in range(0x110000)), bool, 0x110000)
-    table = np.where(letters, 1 + OWN_SYMBOLS + points % SHARED_SYMBOLS, 0).astype(np.uint8)
+    table = shared_symbols().copy()
     for number, letter in enumerate(frequent):
         table[ord(letter)] = 1 + number
     return table
@@ -165,10 +170,13 @@ def _sampled(docs: DataFrame, lang_col: str, text_col: str, id_col: str) -> dict
     """
     known = docs.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"),
                         F.xxhash64(F.col(id_col)).alias("draw")).where("lang IS NOT NULL AND text != ''")
-    share = known.groupBy("lang").agg((F.lit(float(SAMPLE_DOCUMENTS)) / F.count(F.lit(1))).alias("share"))
     length = F.greatest(F.char_length("text") - SAMPLE_LETTERS, F.lit(0)) + 1
     start = F.pmod(F.shiftright("draw", 20), length).cast("int") + 1
-    chosen = (known.join(share, "lang").where(F.pmod("draw", F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    # the languages are few, as a model has to hold a sample of each
+    share = F.lit(None)
+    for row in known.groupBy("lang").count().collect():
+        share = F.when(F.col("lang") == row.lang, SAMPLE_DOCUMENTS / row["count"]).otherwise(share)
+    chosen = (known.where(F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20))
               .select("lang", "draw", F.substring("text", start, F.lit(SAMPLE_LETTERS)).alias("text")))
     samples: dict[str, list[str]] = {}
     for row in chosen.orderBy("lang", "draw", "text").collect():
