@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from seaprofile.llm.byte_pairs import encoding, parse_ranks, read_ranks
+from seaprofile.llm.byte_pairs import parse_ranks, read_ranks, word_encoder
 from seaprofile.llm.distinct_words import per_document, word_blocks
 
 
@@ -19,7 +19,7 @@ def encode_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     table = docs.sparkSession.sparkContext.broadcast(ranks or read_ranks())
 
     def encoder():
-        encode = encoding(table.value).encode_ordinary
+        encode = word_encoder(table.value)
         return lambda words: [encode(word) for word in words]
 
     return per_document(word_blocks(docs, id_col, text_col), encoder,

@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable
 
+import numpy as np
+import regex
 import tiktoken
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -19,6 +22,9 @@ SPLIT_PATTERN = (
 )
 END_OF_TEXT = "<|endoftext|>"
 
+# The encoder's own splitting gives up on white space far longer than this.
+LONG_BLANK = regex.compile(r"\s{50000}")
+
 _encodings: dict[tuple[int, bool], tiktoken.Encoding] = {}
 
 
@@ -47,3 +53,30 @@ def encoding(ranks: bytes, end_of_text: bool = False) -> tiktoken.Encoding:
         _encodings[key] = tiktoken.Encoding(
             "byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens=special)
     return _encodings[key]
+
+
+def word_encoder(ranks: bytes) -> Callable[[str], list[int]]:
+    """A function that gives the token ids of one match of the split pattern, however long."""
+    encode = encoding(ranks)._encode_single_piece
+    return lambda word: encode(word.encode("utf-8", "surrogatepass"))
+
+
+def text_encoder(ranks: bytes) -> Callable[[str], np.ndarray]:
+    """A function that gives the token ids of a whole text, reading END_OF_TEXT as one token.
+
+    Texts with very long white space are split here and encoded word by word.
+    """
+    encoder = encoding(ranks, end_of_text=True)
+    encode_word, split = word_encoder(ranks), regex.compile(SPLIT_PATTERN).findall
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) < 50_000 or not LONG_BLANK.search(text):
+            return encoder.encode_to_numpy(text, allowed_special="all")
+        ids: list[int] = []
+        for number, part in enumerate(text.split(END_OF_TEXT)):
+            ids += [encoder.encode_single_token(END_OF_TEXT)] * (number > 0)
+            for word in split(part):
+                ids += encode_word(word)
+        return np.array(ids, np.uint32)
+
+    return encode

@@ -27,7 +27,7 @@ from seaprofile.llm.stored import stored_by
 
 # A block is closed when it holds so many distinct words or positions.
 BLOCK_WORDS = 300_000
-BLOCK_POSITIONS = 6_000_000
+BLOCK_POSITIONS = 2_000_000
 # Parts into which a block's words are dealt out.
 PARTS = 256
 PREFIX_LETTERS = 4

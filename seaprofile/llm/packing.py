@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seaprofile.llm.byte_pairs import encoding, read_ranks
+from seaprofile.llm.byte_pairs import read_ranks, text_encoder
 from seaprofile.llm.stored import stored
 
 SEQUENCE_LENGTH = 2048
@@ -47,13 +47,12 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     table = docs.sparkSession.sparkContext.broadcast(ranks or read_ranks())
 
     def encode(batches):
-        encoder = encoding(table.value, end_of_text=True)
+        encoder = text_encoder(table.value)
         separator = np.array([SEPARATOR_ID], dtype="<u4")
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                ids = np.concatenate(
-                    [encoder.encode_to_numpy(text or "", allowed_special="all"), separator])
+                ids = np.concatenate([encoder(text or ""), separator])
                 rows += [(doc_id, number, start, length, ids[start:start + length].tobytes())
                          for number, (start, length) in enumerate(cut_document(len(ids), capacity))]
             columns = list(zip(*rows)) or [()] * 5

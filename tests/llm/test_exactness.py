@@ -10,6 +10,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import regex
 
 from seaprofile.llm import byte_pairs, distinct_words, fingerprints, ngram_join, packing
 from seaprofile.llm import personal_data, toxicity
@@ -182,3 +183,17 @@ def test_encoder_equals_the_published_tokenizer():
         text = _text(rng, ["a", " ", "\n", "'s", "é", "1", "\x1c", "　", "<|endoftext|>", "!", " the"], 12)
         assert encoder.encode(text, allowed_special="all") == published.encode(
             text, add_special_tokens=False).ids
+    # white space of a million characters and more, beside words and the end marker
+    blank = " " * 3_000_000
+    text = f"a{blank}b <|endoftext|>{blank}"
+    ids = byte_pairs.text_encoder(byte_pairs.read_ranks())(text).tolist()
+    assert ids == published.encode(text, add_special_tokens=False).ids
+
+
+def test_every_word_alone_gives_the_ids_of_the_text():
+    encoder, encode_word = byte_pairs.encoding(byte_pairs.read_ranks()), byte_pairs.word_encoder(byte_pairs.read_ranks())
+    rng = random.Random(5)
+    for _ in range(3000):
+        text = _text(rng, ["a", " ", "\n", "'s", "é", "1", "　", "<|endoftext|>", "!", " the"], 12)
+        words = regex.findall(byte_pairs.SPLIT_PATTERN, text)
+        assert [i for w in words for i in encode_word(w)] == encoder.encode_ordinary(text)
