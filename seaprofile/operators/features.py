@@ -33,8 +33,11 @@ def scaling_stages(cols: Sequence[str], out: str = "features"):
 
 
 def fit_scaler(fit_set: DataFrame, cols: Sequence[str], out: str = "features") -> PipelineModel:
-    """Fit the standardisation of ``cols`` on ``fit_set``; raises on an empty fit set."""
-    return Pipeline(stages=scaling_stages(cols, out)).fit(fit_set)
+    """Fit the standardisation of ``cols`` on the rows of ``fit_set`` where all are finite.
+
+    Raises when there is no such row. An infinite value later scales to an infinite one.
+    """
+    return Pipeline(stages=scaling_stages(cols, out)).fit(finite_rows(fit_set, cols))
 
 
 def standardized_columns(model: PipelineModel, df: DataFrame, cols: Sequence[str],

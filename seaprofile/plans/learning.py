@@ -12,7 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaprofile.operators import clusters, evaluation, models, sampling, summaries
+from seaprofile.operators import clusters, distributions, evaluation, models, sampling, summaries, tuning
 from seaprofile.operators.features import (
     CLASSIFICATION_FEATURES,
     CLUSTER_FEATURES,
@@ -21,7 +21,8 @@ from seaprofile.operators.features import (
     fit_scaler,
     standardized_columns,
 )
-from seaprofile.plans.common import clean
+from seaprofile.functions import trimmed_platform
+from seaprofile.plans.common import clean, clean_with
 from seaprofile.sources.sinks import write_table
 from seaprofile.sources.workspace import run_dir
 
@@ -154,9 +155,9 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.train_test_split(clean(spark, tables_dir))
 
 
-def _regression_split(spark: SparkSession, tables_dir: str, persist: bool = False) -> DataFrame:
-    split = sampling.train_test_split(clean(spark, tables_dir))
-    return split.persist(StorageLevel.MEMORY_AND_DISK) if persist else split
+def regression_split(clean_rows: DataFrame) -> DataFrame:
+    """Clean rows split and dealt out for the temperature regressions, cached."""
+    return models.spread(sampling.train_test_split(clean_rows)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _fit_regressor(df: DataFrame, kind: str):
@@ -164,7 +165,7 @@ def _fit_regressor(df: DataFrame, kind: str):
 
 
 def _predicted_test(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    df = _regression_split(spark, tables_dir, persist=True)
+    df = regression_split(clean(spark, tables_dir))
     try:
         predicted = models.predict_regressor(_fit_regressor(df, kind), _test(df))
         return _written(spark, predicted, f"{kind}_regressor")
@@ -191,7 +192,7 @@ def linear_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def regressor_importances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variance importances of the temperature forest, ranked."""
-    df = _regression_split(spark, tables_dir, persist=True)
+    df = regression_split(clean(spark, tables_dir))
     try:
         model = _fit_regressor(df, "forest")
     finally:
@@ -205,8 +206,7 @@ def regression_results(spark: SparkSession, clean_rows: DataFrame
 
     metrics: model, rmse, r2 (test rows, about the test mean), n_test, is_best (linear on a tie).
     """
-    rows = finite_rows(clean_rows, (*REGRESSION_FEATURES, "temp_adjusted"))
-    df = models.spread(sampling.train_test_split(rows)).persist(StorageLevel.MEMORY_AND_DISK)
+    df = regression_split(finite_rows(clean_rows, (*REGRESSION_FEATURES, "temp_adjusted")))
     try:
         fitted = {kind: _fit_regressor(df, kind) for kind in REGRESSORS}
         rows = []
@@ -237,6 +237,29 @@ def temperature_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/metrics")
 
 
+def predicted_temperature_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature by depth band over the whole region, also where no float has measured; written."""
+    rows = regression_split(clean(spark, tables_dir))
+    try:
+        measured = distributions.geo_band_temp_grid(rows)
+        return _written(spark, tuning.predicted_map(_fit_regressor(rows, "forest"), measured),
+                        "predicted_temperature_map")
+    finally:
+        rows.unpersist()
+
+
+def regressor_tuning_by_float(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forest depth that predicts unseen floats best; the chosen forest is saved beside the result.
+
+    ``tuning.load_regressor`` reads the forest back from the folder ``model`` there.
+    """
+    rows = (clean_with(spark, tables_dir, ("platform_number",))
+            .withColumn("platform_number", trimmed_platform()).filter(F.col("platform_number").isNotNull()))
+    out = run_dir(spark, "regressor_tuning_by_float")
+    tuning.tune_depth(rows, REGRESSION_FEATURES, "temp_adjusted", "platform_number", out)
+    return spark.read.parquet(f"{out}/scores")
+
+
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact AUC of -pres_adjusted against the warm/cold label."""
     labelled = summaries.warm_cold_labels(clean(spark, tables_dir))
