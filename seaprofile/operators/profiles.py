@@ -119,6 +119,16 @@ def great_circle_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column)
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
+def with_position(measured: DataFrame, listing: DataFrame) -> DataFrame:
+    """``measured`` profiles with their listed time and position; unlisted ones are left out.
+
+    The listing numbers floats and cycles, so their text is read as integers.
+    """
+    return (measured.withColumn("platform_number", platform_id("platform_number"))
+            .withColumn("cycle_number", trimmed("cycle_number").try_cast("int"))
+            .join(listed_profiles(listing), list(PROFILE_KEY)))
+
+
 def drift_segments(listing: DataFrame) -> DataFrame:
     """Hours, distance and speed from each listed profile of a float to its next one."""
     track = W.partitionBy("platform_number").orderBy("profile_time", "cycle_number", "direction")
@@ -140,12 +150,9 @@ def neighbour_offsets(clean: DataFrame, listing: DataFrame, pressure: int = 1000
     periods of ``days``: those near each other are at most one cube and one period
     apart, at the poles and across 180° longitude too, so only such profiles meet.
     """
-    measured = standard_levels(clean, (pressure,)).select(
-        platform_id("platform_number").alias("platform_number"),
-        trimmed("cycle_number").try_cast("int").alias("cycle_number"), "direction", "temperature")
     lat, lon = F.radians("latitude"), F.radians("longitude")
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    profiles = measured.join(listed_profiles(listing), list(PROFILE_KEY)).select(
+    profiles = with_position(standard_levels(clean, (pressure,)), listing).select(
         "platform_number", "temperature", "latitude", "longitude",
         F.unix_micros("profile_time").alias("micros"),
         *[F.floor(axis * EARTH_RADIUS_KM / km).alias(name) for name, axis in axes.items()],
@@ -179,7 +186,12 @@ GROUP BY ALL
 """
 
 
-def _at_pressure_sql(pressures: Sequence[float]) -> str:
+def levels_sql() -> str:
+    """Every level of every profile with its mean temperature."""
+    return _LEVELS_SQL
+
+
+def at_pressure_sql(pressures: Sequence[float]) -> str:
     """Interpolation from the nearest levels at or above and at or below each pressure."""
     values = ", ".join(f"({p})" for p in pressures)
     return f"""
@@ -195,11 +207,11 @@ WHERE upper IS NOT NULL AND lower IS NOT NULL
 """
 
 
-STANDARD_LEVELS_SQL = _at_pressure_sql(STANDARD_PRESSURES)
+STANDARD_LEVELS_SQL = at_pressure_sql(STANDARD_PRESSURES)
 
 MIXED_LAYER_SQL = f"""
 WITH levels AS ({_LEVELS_SQL}),
-surface AS (SELECT {_KEY}, temperature AS surface_temp FROM ({_at_pressure_sql((10,))}) s),
+surface AS (SELECT {_KEY}, temperature AS surface_temp FROM ({at_pressure_sql((10,))}) s),
 -- the profile below the surface pressure, which itself is a level of it
 below AS (SELECT {_KEY}, 10.0 AS level, surface_temp AS temp FROM surface
           UNION ALL SELECT {_KEY}, level, temp FROM levels WHERE level > 10),
@@ -214,7 +226,7 @@ SELECT {_KEY}, surface.surface_temp,
 FROM surface LEFT JOIN ends USING ({_KEY})
 """
 
-_LISTED_SQL = f"""
+LISTED_SQL = f"""
 SELECT {_KEY}, profile_time, latitude, longitude FROM ({PROFILE_INDEX_LOAD_SQL}) p
 WHERE platform_number IS NOT NULL AND cycle_number IS NOT NULL AND profile_time IS NOT NULL
   AND isfinite(latitude) AND isfinite(longitude)
@@ -237,7 +249,7 @@ def _angle_sql(a: str, b: str) -> str:
 DRIFT_SEGMENTS_SQL = f"""
 WITH listed AS (SELECT *, row_number() OVER (PARTITION BY platform_number
                                              ORDER BY profile_time, cycle_number, direction) AS n
-                FROM ({_LISTED_SQL}) l),
+                FROM ({LISTED_SQL}) l),
 moves AS (SELECT b.platform_number, b.cycle_number, b.direction,
                  (epoch_us(b.profile_time) - epoch_us(a.profile_time)) / 3.6e9 AS hours,
                  {_angle_sql('a', 'b')} AS distance_km
@@ -245,13 +257,20 @@ moves AS (SELECT b.platform_number, b.cycle_number, b.direction,
 SELECT *, CASE WHEN hours <> 0 THEN distance_km * 1e5 / (hours * 3600) END AS speed_cm_s FROM moves
 """
 
-NEIGHBOUR_OFFSETS_SQL = f"""
-WITH placed AS (
-  SELECT l.*, t.temperature
+def placed_sql(levels: str) -> str:
+    """Standard levels with the listed time and position of their profile."""
+    return f"""
+  SELECT l.*, t.pressure, t.temperature
   FROM (SELECT TRY_CAST(trim(platform_number) AS BIGINT) AS platform_number,
-               TRY_CAST(trim(cycle_number) AS INTEGER) AS cycle_number, direction, temperature
-        FROM ({_at_pressure_sql((1000,))}) s) t
-  JOIN ({_LISTED_SQL}) l USING ({_KEY}))
+               TRY_CAST(trim(cycle_number) AS INTEGER) AS cycle_number, direction, pressure, temperature
+        FROM ({levels}) s) t
+  JOIN ({LISTED_SQL}) l USING ({_KEY})"""
+
+
+PLACED_DEEP_SQL = placed_sql(at_pressure_sql((1000,)))
+
+NEIGHBOUR_OFFSETS_SQL = f"""
+WITH placed AS ({PLACED_DEEP_SQL})
 SELECT a.platform_number, count(*) AS pair_count, count(DISTINCT b.platform_number) AS neighbour_count,
        avg(a.temperature - b.temperature) AS mean_offset
 FROM placed a JOIN placed b ON a.platform_number <> b.platform_number

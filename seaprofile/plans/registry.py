@@ -70,6 +70,12 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrivals.late_arrivals(lines)
 
 
+def reporting_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which each float measured without a break, to pick long unbroken series."""
+    return arrivals.reporting_periods(
+        read_readings(spark, readings_path(tables_dir), ("platform_number", "time")))
+
+
 def profile_index_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The profile listing parsed into typed columns; written as a table."""
     out = run_dir(spark, "profile_index_load")
