@@ -13,9 +13,9 @@ from seaprofile.operators.versions import PROFILE_KEY
 
 # Profiles are sorted so many times, each time along another curve through all shapes.
 CURVES = 6
-# On a curve, so many profiles of other floats before and after each one are compared with it.
-NEIGHBOURS = 24
-# Profiles that one step compares with each other; a float never makes as many in its life.
+# On a curve, each profile is compared with at least so many before and after it.
+NEIGHBOURS = 512
+# Profiles that a task works on at once; a float never makes as many in its life.
 BLOCK = 20_000
 
 # Directions in which a curve distinguishes shapes, and the steps along each, as a power of two.
@@ -44,25 +44,34 @@ def curve_place(shape: str, directions: np.ndarray, lowest: np.ndarray, width: f
 def nearest_in_order(floats: np.ndarray, shapes: np.ndarray, n: int, neighbours: int) -> tuple[np.ndarray, np.ndarray]:
     """(positions, distances) of the ``n`` most similar of other floats' shapes near each place.
 
-    Missing ones have an infinite distance. Own profiles are skipped, however many stand
-    between a profile and the others.
+    Missing ones have an infinite distance. Where one float's profiles fill the places
+    around a profile, the nearest places of other floats are taken instead.
     """
     found = np.zeros((len(floats), n), np.int64)
     distances = np.full((len(floats), n), np.inf)
-    around = np.arange(-neighbours, neighbours)
-    for own_float in np.unique(floats):
-        own, others = np.flatnonzero(floats == own_float), np.flatnonzero(floats != own_float)
-        if not len(others):
-            continue
-        for part in np.array_split(own, len(own) // 2000 + 1):
-            near = np.searchsorted(others, part)[:, None] + around
-            missing = (near < 0) | (near >= len(others))
-            near = others[np.clip(near, 0, len(others) - 1)]
-            distance = np.sqrt(((shapes[part][:, None] - shapes[near]) ** 2).mean(axis=2))
-            distance[missing] = np.inf
-            best = np.argsort(distance, axis=1, kind="stable")[:, :n]
-            found[part, :best.shape[1]] = np.take_along_axis(near, best, 1)
-            distances[part, :best.shape[1]] = np.take_along_axis(distance, best, 1)
+
+    def keep(part: np.ndarray, near: np.ndarray, usable: np.ndarray) -> None:
+        exact = np.sqrt(((shapes[part][:, None] - shapes[near]) ** 2).mean(axis=2))
+        exact[~usable] = np.inf
+        best = np.argsort(exact, axis=1, kind="stable")[:, :n]
+        found[part, :best.shape[1]] = np.take_along_axis(near, best, 1)
+        distances[part, :best.shape[1]] = np.take_along_axis(exact, best, 1)
+
+    centred = shapes - shapes.mean(axis=0)
+    lengths = (centred ** 2).sum(axis=1)
+    for start in range(0, len(floats), 2 * neighbours):
+        part = np.arange(start, min(start + 2 * neighbours, len(floats)))
+        around = np.arange(max(0, start - neighbours), min(part[-1] + neighbours + 1, len(floats)))
+        rough = lengths[around] - 2 * centred[part] @ centred[around].T
+        rough[floats[part][:, None] == floats[around]] = np.inf
+        best = np.argpartition(rough, min(n, len(around)) - 1, axis=1)[:, :n]
+        keep(part, around[best], np.isfinite(np.take_along_axis(rough, best, 1)))
+    lacking = np.isinf(distances[:, -1])
+    for own_float in np.unique(floats[lacking]):
+        own, others = np.flatnonzero(lacking & (floats == own_float)), np.flatnonzero(floats != own_float)
+        if len(others):
+            near = np.searchsorted(others, own)[:, None] + np.arange(-n, n)
+            keep(own, others[np.clip(near, 0, len(others) - 1)], (near >= 0) & (near < len(others)))
     return found, distances
 
 

@@ -31,7 +31,8 @@ def landed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
             .load(landing))
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def run(writer, available_now: bool) -> StreamingQuery:
+    """Start a stream that ends with the files there are, or one that goes on."""
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="30 seconds")
     return writer.start()
@@ -53,7 +54,7 @@ def clean_to_table(spark: SparkSession, landing: str, out: str, checkpoint: str,
     stream = landed_stream(spark, landing, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run(writer, available_now)
 
 
 def streamed_clean_table(spark: SparkSession, out: str) -> DataFrame:
@@ -89,7 +90,7 @@ def band_profile_to_table(spark: SparkSession, landing: str, out: str, checkpoin
 
     writer = (sums.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run(writer, available_now)
 
 
 def latest_published(spark: SparkSession, out: str) -> DataFrame:
@@ -127,7 +128,7 @@ def monthly_series_to_table(spark: SparkSession, landing: str, out: str, checkpo
                .select("year_month", "measurement_count", "avg_temp"))
     writer = (monthly.writeStream.outputMode("append").format("parquet")
               .option("path", out).option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run(writer, available_now)
 
 
 def profile_versions_to_table(spark: SparkSession, landing: str, out: str, checkpoint: str,
@@ -142,4 +143,4 @@ def profile_versions_to_table(spark: SparkSession, landing: str, out: str, check
     stream = landed_stream(spark, landing, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(lambda batch, number: merge_deliveries(batch, out, number))
               .option("checkpointLocation", checkpoint))
-    return _run(writer, available_now)
+    return run(writer, available_now)
