@@ -11,6 +11,7 @@ each kind that decides.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
 
 import numpy as np
@@ -172,7 +173,16 @@ def candidates(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str,
     if DIGIT.search(text):
         proposals.update(("credential", *m.span()) for m in CANDIDATE.finditer(text))
         proposals.update(("address", *span) for span in addresses(text))
-    return sorted(p for p in proposals if not any(p[1] < end and start < p[2] for _, start, end in taken))
+    # spans found already, joined where they overlap, so that each proposal meets one of them
+    starts, ends = [], []
+    for start, end in sorted((start, end) for _, start, end in taken):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    starts.append(len(text) + 1)
+    return sorted(p for p in proposals if starts[bisect_right(ends, p[1])] >= p[2])
 
 
 def votes_and_traits(text: str, kind: str, start: int, end: int) -> tuple[tuple[int, ...], tuple[int, ...]]:

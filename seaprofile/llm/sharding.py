@@ -4,8 +4,8 @@ Each node of the tree is cut at the weighted median of its widest dimension, unt
 every leaf holds its share of the bytes. The median is found by counting: the bytes
 of a node are summed per interval of the dimension's keys, and the interval that
 holds the median is refined until it weighs next to nothing. So each step is one
-small aggregation over a narrow table, whatever the number of rows. Only DataFrame
-functions are used.
+small aggregation over a narrow table, whatever the number of rows. Copies of one
+text are one entry of that table, so they stay together. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -29,6 +29,11 @@ PLACE_BITS = 20
 # Rows of a shard that one task numbers.
 NUMBERED_ROWS = 50_000
 
+# Copies of one text are parted only if they weigh more than this share of a shard, into
+# parts that weigh so much of one.
+HEAVY = 0.5
+PART = 0.01
+
 DIMENSIONS = ("length_key", "lang_key")
 ROW_KEY = "row_key"
 
@@ -58,27 +63,42 @@ class Node:
 
 def sized_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     lang_col: str | None = "lang") -> DataFrame:
-    """The narrow table that the tree is built over.
+    """One narrow row per document; ``size`` is its text's UTF-8 bytes plus one, null having none."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    lang = F.col(lang_col) if lang_col else F.lit(None)
+    return docs.select(F.col(id_col).alias("doc_id"), (F.octet_length(text).cast("long") + 1).alias("size"),
+                       F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash"),
+                       lang.cast("string").alias("lang"))
+
+
+def with_parts(rows: DataFrame, n_shards: int) -> DataFrame:
+    """Add ``part``, 0 but for copies that weigh too much for one shard; those are dealt out."""
+    share = F.lit((rows.agg(F.sum("size")).first()[0] or 0) / n_shards)
+    # at most n_shards / HEAVY texts weigh so much
+    heavy = (rows.groupBy("text_hash").agg(F.sum("size").alias("weight")).where(F.col("weight") > share * HEAVY)
+             .select("text_hash", F.ceil(F.col("weight") / (share * PART)).alias("parts")))
+    return (rows.join(F.broadcast(heavy), "text_hash", "left")
+            .withColumn("part", F.coalesce(F.pmod(F.xxhash64("doc_id", "lang"), "parts"), F.lit(0))).drop("parts"))
 
-    ``size`` is the text's UTF-8 bytes plus one; a null text has none. The
-    dimensions are length, by order of magnitude, and language. Each is an integer
-    key with the value in its high bits and a hash of the text below: rows of one
-    value can still be parted, while equal texts share every key.
+
+def keyed_texts(rows: DataFrame) -> DataFrame:
+    """The table that the tree is built over: one row per text, or per part of a heavy one.
+
+    The dimensions are the text's length, by order of magnitude, and language (the first of
+    its copies' by name). Each is an integer key with the value in its high bits and a hash
+    of the text below, so that texts of one value can still be parted.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    size = F.octet_length(text).cast("long") + 1
-    text_hash = F.shiftrightunsigned(F.xxhash64(text), 64 - KEY_BITS + PLACE_BITS)
+    texts = rows.groupBy("text_hash", "part").agg(
+        F.sum("size").alias("size"), F.min("size").alias("length"), F.min("lang").alias("lang"))
+    text_hash = F.shiftrightunsigned(F.xxhash64("text_hash", "part"), 64 - KEY_BITS + PLACE_BITS)
 
     def key(place: Column) -> Column:
         return F.shiftleft(place.cast("long"), KEY_BITS - PLACE_BITS).bitwiseOR(text_hash)
 
-    lang = F.col(lang_col) if lang_col else F.lit(None).cast("string")
-    return docs.select(
-        F.col(id_col).alias("doc_id"), size.alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        key(F.floor(F.log2(size.cast("double")) * 2 ** 15)).alias("length_key"),
-        key(F.shiftrightunsigned(F.xxhash64(lang), 64 - PLACE_BITS)).alias("lang_key"),
-        F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 64 - KEY_BITS).alias(ROW_KEY))
+    return texts.select(
+        "text_hash", "part", "size", key(F.floor(F.log2(F.col("length").cast("double")) * 2 ** 15)).alias("length_key"),
+        key(F.shiftrightunsigned(F.xxhash64("lang"), 64 - PLACE_BITS)).alias("lang_key"),
+        F.shiftrightunsigned(F.xxhash64("part", "text_hash"), 64 - KEY_BITS).alias(ROW_KEY))
 
 
 def leaf(node: Node, cut: dict[int, Node], value) -> Column:
@@ -112,8 +132,8 @@ def widest(rows: DataFrame, nodes: list[Node], number: Column) -> None:
 def find_medians(rows: DataFrame, nodes: list[Node], number: Column) -> None:
     """Set each node's cut so that the left side's bytes are in proportion to its shards.
 
-    All nodes of a level are searched together. If one key outweighs the tolerance
-    (many copies of one text), the search goes on among its rows.
+    All nodes of a level are searched together. If texts that share a key outweigh the
+    tolerance, the search goes on among them.
     """
     for node in nodes:
         # column searched, start and bits of the interval, bytes before it
@@ -162,11 +182,12 @@ def assign_shards(docs: DataFrame, n_shards: int = N_SHARDS, id_col: str = "doc_
                   text_col: str = "text", lang_col: str | None = "lang") -> DataFrame:
     """One row per document: its size, its shard, and its slot there, gapless from 0.
 
-    Shards hold near-equal bytes. Equal texts share a shard unless one text's copies
-    weigh too much for that. Repeated rows and null ids are numbered like any
-    others; an empty table gives an empty result.
+    Shards hold near-equal bytes, as far as whole texts allow. Equal texts share a shard,
+    whatever their other columns say, unless their copies outweigh half of one. Repeated
+    rows and null ids are numbered like any others; an empty table gives an empty result.
     """
-    rows = stored(sized_documents(docs, id_col, text_col, lang_col), "shard-sizes")
+    documents = with_parts(stored(sized_documents(docs, id_col, text_col, lang_col), "shard-sizes"), n_shards)
+    rows = stored(keyed_texts(documents), "shard-texts")
     root = Node(1, 0, n_shards)
     cut: dict[int, Node] = {}
     level = [root]
@@ -176,8 +197,9 @@ def assign_shards(docs: DataFrame, n_shards: int = N_SHARDS, id_col: str = "doc_
         find_medians(rows, level, number)
         cut |= {n.number: n for n in level}
         level = [child for n in level for child in n.children()]
-    return number_rows(rows.select("doc_id", "size", "text_crc32",
-                                   leaf(root, cut, lambda n: n.first).alias("shard")))
+    places = rows.select("text_hash", "part", leaf(root, cut, lambda n: n.first).alias("shard"))
+    return number_rows(stored(documents.join(places, ["text_hash", "part"])
+                              .select("doc_id", "size", "text_crc32", "shard"), "shard-rows"))
 
 
 def number_rows(rows: DataFrame) -> DataFrame:

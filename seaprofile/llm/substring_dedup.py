@@ -1,10 +1,11 @@
-"""Passages that repeat across documents, found by stretches at content-defined places.
+"""Passages that repeat across documents, found by chunks that their content defines.
 
 A gear rolling hash over the last few bytes ranks the places of a text, and the lowest
-of all neighbours begins a stretch, so an insertion moves the choice around it and no
-other: a shared passage gives the same stretches wherever it stands. They are too long
-to recur by chance. Stretches with equal digests in several documents are repeats, and
-repeats that follow one another form a passage.
+of all neighbours begins a chunk. Chunks thus vary in length, and an insertion changes
+those around it and no other: a shared passage is cut into the same chunks wherever it
+stands. One chunk can recur by chance, several in a row don't. Such stretches of
+chunks with equal digests in several documents are repeats, and repeats that follow one
+another form a passage.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ from pyspark.sql import functions as F
 
 from seaprofile.llm.shingles import CHUNK_BYTES, WORD_STEP, mixed, powers
 
-# Bytes of a stretch.
-STRETCH = 100
-# One of so many neighbouring places begins a stretch, so a passage shows at most this
-# much less at either end. A stretch is longer: those that follow one another overlap.
+# Chunks in a row that are compared together. Each chunk begins a stretch, so they overlap.
+CHUNKS = 3
+# One of so many neighbouring places begins a chunk, so a passage shows at most this
+# much less at either end, and three chunks have some 85 bytes.
 NEIGHBOURS = 56
+# Shorter texts (in bytes) have no stretches.
+LEAST_BYTES = 100
 # In text that repeats within so many bytes, only every tenth such place counts.
 SHORT_PERIOD = 10
 
@@ -49,7 +52,7 @@ def gear_hash(data: np.ndarray) -> np.ndarray:
 
 
 def lowest_places(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Where stretches begin by content; texts lie between ``cuts`` and do not affect each other."""
+    """Where chunks begin by content; texts lie between ``cuts`` and do not affect each other."""
     n = len(data)
     if n < GEAR_BYTES + NEIGHBOURS - 1:
         return np.empty(0, np.int64)
@@ -74,9 +77,9 @@ def lowest_places(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
 
 
 def text_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per stretch: document, digest, number in the document, and its ends in characters.
+    """One row per stretch of chunks: document, digest, number in the document, and its ends in characters.
 
-    A text's first and last stretch are always among them.
+    Together they cover the whole text. One with fewer chunks is a stretch as a whole.
     """
 
     def stretch(batches):
@@ -90,14 +93,17 @@ def text_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, "right")) - 1)
                 cuts = offsets[first:last + 1] - offsets[first]
                 part = data[offsets[first]:offsets[last]]
-                long = np.diff(cuts) >= STRETCH
+                long = np.diff(cuts) >= LEAST_BYTES
                 if long.any():
-                    begins = np.unique(np.concatenate(
-                        [lowest_places(part, cuts), cuts[:-1][long], cuts[1:][long] - STRETCH]))
+                    begins = np.unique(np.concatenate([lowest_places(part, cuts), cuts[:-1][long]]))
                     owner = np.searchsorted(cuts, begins, "right") - 1
-                    inside = begins + STRETCH <= cuts[owner + 1]
-                    begins, owner = begins[inside], owner[inside]
-                    ends = begins + STRETCH
+                    begins, owner = begins[long[owner]], owner[long[owner]]
+                    number = np.arange(len(owner)) - np.searchsorted(owner, owner)
+                    left = np.searchsorted(owner, owner, "right") - np.arange(len(owner))
+                    # the last chunks of a text end with it
+                    ends = np.where(left > CHUNKS, np.append(begins, [0] * CHUNKS)[CHUNKS:], cuts[owner + 1])
+                    whole = (left >= CHUNKS) | (number == 0)
+                    begins, ends, owner = begins[whole], ends[whole], owner[whole]
                     sums = np.zeros(len(part) + 1, np.uint64)
                     np.cumsum(DIGEST_CODES[part] * powers(len(part)), out=sums[1:])
                     back = np.cumprod(np.full(len(part), STEP_BACK), dtype=np.uint64)

@@ -78,27 +78,25 @@ def maximal_segments(hits: list[tuple[int, float]]) -> list[tuple[int, int, floa
     ``hits`` are the positively scored positions; each position between them adds
     ``UNLISTED_SCORE``.
     """
-    found: list[tuple[int, int, float, float]] = []  # first, last, sums before and through it
+    # first, last, sums before and through it, and the last segment before it with a lower first sum
+    found: list[tuple[int, int, float, float, int]] = []
     total, previous = 0.0, -1
     for at, score in hits:
         total += UNLISTED_SCORE * (at - previous - 1)
         first, before = at, total
         total += score
         previous = at
-        # join with earlier segments while that makes a better one
-        kept = []
-        while found:
-            if found[-1][2] < before:
-                if found[-1][3] >= total:
-                    break
-                first, before = found[-1][0], found[-1][2]
-                found.pop()
-                kept.clear()
-            else:
-                kept.append(found.pop())
-        found += reversed(kept)
-        found.append((first, at, before, total))
-    return [(a, b, through - before) for a, b, before, through in found]
+        link = len(found) - 1
+        while True:
+            while link >= 0 and found[link][2] >= before:
+                link = found[link][4]
+            if link < 0 or found[link][3] >= total:
+                break
+            # joined with that segment and all after it, this one is better
+            first, before, link, joined = found[link][0], found[link][2], found[link][4], link
+            del found[joined:]
+        found.append((first, at, before, total, link))
+    return [(a, b, through - before) for a, b, before, through, _ in found]
 
 
 def chance_decay(clean_share: np.ndarray, scores: np.ndarray) -> float:

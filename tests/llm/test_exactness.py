@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import time
 from fractions import Fraction
 
 import numpy as np
@@ -197,3 +198,14 @@ def test_every_word_alone_gives_the_ids_of_the_text():
         text = _text(rng, ["a", " ", "\n", "'s", "é", "1", "　", "<|endoftext|>", "!", " the"], 12)
         words = regex.findall(byte_pairs.SPLIT_PATTERN, text)
         assert [i for w in words for i in encode_word(w)] == encoder.encode_ordinary(text)
+
+
+def test_long_texts_take_linear_time():
+    # 100,000 toxic words far apart, and as many addresses beside as many tokens, all made up
+    started = time.monotonic()
+    assert len(toxicity.maximal_segments([(i * 100, 2.0) for i in range(100_000)])) == 100_000
+    assert len(toxicity.maximal_segments([(i * 2, 2.0) for i in range(100_000)])) == 1
+    text = " ".join(f"a{i}@example.com token = ab12cd34ef{i}" for i in range(100_000))
+    found = personal_data.candidates(text, personal_data.base_spans(text))
+    assert len(found) == 100_000 and text[found[7][1]:found[7][2]].startswith("ab12cd34ef")
+    assert time.monotonic() - started < 60

@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import pytest
+from conftest import tables_dir
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -72,6 +73,16 @@ def test_shards_of_many_documents_hold_near_equal_bytes(spark):
     assert len(sizes) == 16 and max(sizes) < 1.03 * min(sizes)
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_copies_of_a_text_share_a_shard_of_near_equal_size(spark, folder):
+    docs = spark.read.parquet(f"{tables_dir(folder)}/documents.parquet")
+    placed = sharding.assign_shards(docs, 16)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang").join(placed, "doc_id")
+    assert texts.groupBy("text").agg(F.countDistinct("shard").alias("n")).where("n > 1").isEmpty()
+    sizes = [r["size"] for r in placed.groupBy("shard").agg(F.sum("size").alias("size")).collect()]
+    assert len(sizes) == 16 and max(sizes) < 1.15 * min(sizes), sorted(sizes)
+
+
 def test_equal_texts_keep_the_smallest_id_even_when_hashes_collide(docs):
     for rows in (exact_dedup.mark_copies(docs).collect(),
                  exact_dedup.mark_copies(docs, hash_128=lambda body: F.lit(b"same")).collect()):
