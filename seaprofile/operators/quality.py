@@ -26,6 +26,7 @@ from seaprofile.operators.plain_sql import (
     number_sql,
 )
 from seaprofile.sources.readings import FLAGS, MEASUREMENTS
+from seaprofile.sources.views import query
 
 GOOD_FLAGS = ("1",)
 
@@ -318,20 +319,18 @@ GROUP BY r.source_file
 """
 
 
-def flag_summary(lines: DataFrame, codes: DataFrame, flags: Sequence[str] = FLAGS) -> DataFrame:
+def flag_summary(lines: DataFrame, codes: DataFrame) -> DataFrame:
     """Rows per flag column and flag value over all lines, with the flag's meaning.
 
-    Values outside the code table ('1.0', ' 1', blanks, null) get a null meaning.
-    The code table is fixed (one row per flag digit), so it is broadcast.
+    Values outside the code table ('1.0', ' 1', blanks, null) get a null meaning. Both
+    flags are counted in one pass.
     """
-    per_flag = None
-    for f in flags:
-        counts = (lines.groupBy(F.col(f).alias("flag"))
-                  .agg(F.count(F.lit(1)).alias("row_count"))
-                  .select(F.lit(f).alias("flag_column"), "flag", "row_count"))
-        per_flag = counts if per_flag is None else per_flag.unionByName(counts)
-    return (per_flag.join(F.broadcast(codes), per_flag["flag"] == codes["flag"], "left")
-            .select("flag_column", per_flag["flag"], "meaning", "row_count"))
+    return query(lines.sparkSession, """
+        SELECT flag_column, f.flag, meaning, row_count
+        FROM (SELECT flag_column, flag, count(*) AS row_count
+              FROM (SELECT stack(2, 'pres_adjusted_qc', pres_adjusted_qc, 'temp_adjusted_qc', temp_adjusted_qc)
+                           AS (flag_column, flag) FROM flagged_lines) GROUP BY ALL) f
+        LEFT JOIN flag_codes c ON f.flag = c.flag""", flagged_lines=lines, flag_codes=codes)
 
 
 QC_FLAG_SUMMARY_SQL = """

@@ -100,13 +100,13 @@ def source_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.source_file_audit(view)
 
 
-def ingest_clean(spark: SparkSession, readings: str, out: str) -> DataFrame:
-    """Load landed lines from ``readings``, audit them and write the clean table to ``out``.
+def ingest_clean(spark: SparkSession, readings: str, out: str, fmt: str = "parquet") -> DataFrame:
+    """Load landed lines from ``readings`` (Parquet, or headed CSV with ``fmt='csv'``) and clean them.
 
     Writes ``{out}/audit`` (missing, NaN and stage counts, from one aggregation
     pass) and ``{out}/clean``; returns the clean table as written.
     """
-    lines = scan_readings(spark, readings)
+    lines = scan_readings(spark, readings, fmt)
     write_table(quality.audit_counts(lines).coalesce(1), f"{out}/audit")
     write_table(quality.clean_readings(lines), f"{out}/clean")
     return spark.read.parquet(f"{out}/clean")
@@ -170,16 +170,17 @@ def seasonal_anomaly_by_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.seasonal_anomaly(clean(spark, tables_dir))
 
 
-def clean_csv_deliveries(spark: SparkSession, deliveries: Mapping[str, str]) -> DataFrame:
+def clean_csv_deliveries(spark: SparkSession, deliveries: Mapping[str, str],
+                         multi_line: bool = False) -> DataFrame:
     """Clean deliveries of headed CSV files, each with columns of its own; written.
 
     ``deliveries`` maps a name to the folder or file. A delivery that lacks a flag
     column is not filtered on flags at all; ``missing_flags`` beside the clean table
-    says which those are.
+    says which those are. ``multi_line`` is for files whose values hold line breaks.
     """
     parts, missing = [], []
     for name, path in deliveries.items():
-        view = scan_readings(spark, path, "csv")
+        view = scan_readings(spark, path, "csv", multi_line=multi_line)
         missing += [(name, flag) for flag in FLAGS if flag not in view.columns]
         parts.append(quality.clean_readings(view, keep=()).select(F.lit(name).alias("delivery"), "*"))
     out = run_dir(spark, "clean_csv_deliveries")

@@ -50,7 +50,7 @@ def readings_schema(columns=None) -> T.StructType:
 
 
 def read_readings(
-    spark: SparkSession, path: str, columns=None, fmt: str = "parquet"
+    spark: SparkSession, path: str, columns=None, fmt: str = "parquet", multi_line: bool = False
 ) -> DataFrame:
     """Landed lines with their stored values unchanged, every line kept.
 
@@ -58,10 +58,11 @@ def read_readings(
     land; ``reading_id`` and ``received_at`` are cast. Columns are found by name,
     whatever their order, and others than the known ones are ignored. A flag column
     that the input lacks stays absent, since cleaning then takes every line as
-    unflagged; any other missing column is null. Quotes inside a value are doubled,
-    and values can hold line breaks, so one task reads each CSV file.
+    unflagged; any other missing column is null. Quotes inside a value are doubled.
+    Many tasks share a large CSV file; with ``multi_line``, which files need whose
+    values hold line breaks, one task reads each file.
     """
-    stored = (spark.read.csv(path, header=True, escape='"', multiLine=True) if fmt == "csv"
+    stored = (spark.read.csv(path, header=True, escape='"', multiLine=multi_line) if fmt == "csv"
               else spark.read.format(fmt).load(path))
     schema = T.StructType([f for f in readings_schema(columns)
                            if f.name in stored.columns or f.name not in FLAGS])
@@ -73,7 +74,7 @@ def read_readings(
 
 
 def scan_readings(spark: SparkSession, path: str, fmt: str = "parquet",
-                  good_flags=None, carry=()) -> DataFrame:
+                  good_flags=None, carry=(), multi_line: bool = False) -> DataFrame:
     """Lines as the analysis sees them: id, time, four measurements and two flags.
 
     Values stay text; only the empty string becomes null, as a CSV reader gives it.
@@ -82,7 +83,7 @@ def scan_readings(spark: SparkSession, path: str, fmt: str = "parquet",
     it, and gives the same rows because the empty string is never a good flag.
     ``carry`` names further landed columns to keep.
     """
-    df = read_readings(spark, path, (*ANALYSIS_COLUMNS, *carry), fmt)
+    df = read_readings(spark, path, (*ANALYSIS_COLUMNS, *carry), fmt, multi_line)
     if good_flags is not None and all(flag in df.columns for flag in FLAGS):
         if "" in good_flags:
             raise ValueError("the empty string reads as a missing flag, not a good one")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from seaprofile.sources.workspace import shared_dir
@@ -19,11 +18,6 @@ def query(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
     return spark.sql(sql)
 
 
-def materialize(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
-    """Cache a result that several actions read; the caller unpersists it when done."""
-    return df.persist(level)
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and continue from the written copy.
 
