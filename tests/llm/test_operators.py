@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 from conftest import tables_dir
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from seaprofile.llm import byte_bpe, exact_dedup, fingerprints, ngram_join, packing
+from seaprofile.llm import byte_bpe, byte_pairs, distinct_words, exact_dedup, fingerprints, ngram_join, packing
 from seaprofile.llm import personal_data, sharding, substring_dedup, token_counts, toxicity
 
 PASSAGE = " ".join(f"word{i * i} of{i}" for i in range(40))
@@ -146,6 +147,12 @@ def test_token_counts_cover_every_row(docs):
     assert rows[4].n_words == 6 and rows[4].n_tokens >= 6
 
 
+def test_piece_counts_are_those_of_all_texts(docs):
+    encoder = byte_pairs.encoding(byte_pairs.read_ranks())
+    expected = Counter(i for _, text in TEXTS for i in encoder.encode_ordinary(text or ""))
+    assert token_counts.count_pieces(distinct_words.word_blocks(docs), byte_pairs.read_ranks()) == expected
+
+
 def test_fingerprints_compare_with_the_next_document(docs):
     rows = fingerprints.compare_versions(docs.where("doc_id is not null").dropDuplicates(["doc_id"])).collect()
     found = {r.doc_id: r for r in rows}
