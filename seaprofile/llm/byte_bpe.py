@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from seaprofile.llm.byte_pairs import parse_ranks, read_ranks, word_encoder
 from seaprofile.llm.distinct_words import per_document, word_blocks
 
+DECODED_ROWS = 500
+
 
 def encode_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   ranks: bytes | None = None) -> DataFrame:
@@ -33,11 +35,14 @@ def decode_corpus(encoded: DataFrame, ranks: bytes | None = None) -> DataFrame:
 
     def decode(batches):
         by_rank = {rank: token for token, rank in parse_ranks(table.value).items()}
-        for batch in batches:
-            texts = [b"".join(map(by_rank.__getitem__, np.frombuffer(ids.as_buffer(), "<u4").tolist()))
-                     for ids in batch[1]]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             ["doc_id", "ids", "decoded"])
+        for whole in batches:
+            # in few rows at a time, as the texts and their ids take room together
+            for first in range(0, len(whole), DECODED_ROWS):
+                batch = whole.slice(first, DECODED_ROWS)
+                texts = [b"".join(map(by_rank.__getitem__, np.frombuffer(ids.as_buffer(), "<u4").tolist()))
+                         for ids in batch[1]]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
+                                                 ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(
         decode, "doc_id long, ids binary, decoded binary")

@@ -26,8 +26,8 @@ from seaprofile.llm.byte_pairs import SPLIT_PATTERN
 from seaprofile.llm.stored import stored_by
 
 # A block is closed when it holds so many distinct words or positions.
-BLOCK_WORDS = 300_000
-BLOCK_POSITIONS = 2_000_000
+BLOCK_WORDS = 100_000
+BLOCK_POSITIONS = 1_200_000
 # Parts into which a block's words are dealt out.
 PARTS = 256
 PREFIX_LETTERS = 4
