@@ -2,9 +2,9 @@
 
 Texts are split into pre-tokens, here called words. Documents are gathered into
 blocks; a block keeps each word once, and the positions of its texts as numbers of
-those words. The blocks' words are shuffled by a hash of their first letters, so
-equal words and words with a common beginning meet in one task, which works on each
-distinct one once. The results return to their blocks, where every document is put
+those words. The blocks' words are shuffled by a hash of the word or of its first
+letters, so equal words (and those with a common beginning) meet in one task, which
+works on each distinct one once. The results return to their blocks, where every document is put
 together again by position.
 """
 
@@ -28,7 +28,7 @@ from seaprofile.llm.stored import stored_by
 # A block is closed when it holds so many distinct words or positions.
 BLOCK_WORDS = 100_000
 BLOCK_POSITIONS = 1_200_000
-# Parts into which a block's words are dealt out.
+# Parts into which a block's words are dealt out; more where the session shuffles into more.
 PARTS = 256
 PREFIX_LETTERS = 4
 
@@ -84,11 +84,13 @@ def unsqueezed_words(data: bytes) -> list[str]:
 
 
 def word_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                pattern: str = SPLIT_PATTERN) -> DataFrame:
+                pattern: str = SPLIT_PATTERN, letters: int | None = PREFIX_LETTERS) -> DataFrame:
     """The corpus as blocks of documents, written to the shared folder in buckets of blocks.
 
     The positions thus stay where they are when the results of their words return.
+    Words with the same first ``letters`` share a part; with None, only equal words do.
     """
+    n_parts = max(PARTS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def gather(batches):
         split = regex.compile(pattern).findall
@@ -105,8 +107,8 @@ def word_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
             rank[by_count] = np.arange(len(numbers), dtype=np.uint32)
             parts = defaultdict(list)
             for word in sorted(numbers):
-                parts[xxhash.xxh32_intdigest(word[:PREFIX_LETTERS].encode("utf-8", "surrogatepass"))
-                      % PARTS].append(word)
+                parts[xxhash.xxh32_intdigest(word[:letters].encode("utf-8", "surrogatepass"))
+                      % n_parts].append(word)
             words = [{"part": part, "words": squeezed_words(own),
                       "numbers": squeezed(rank[[numbers[w] for w in own]])}
                      for part, own in parts.items()]

@@ -90,7 +90,7 @@ def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    decoded = byte_bpe.decode_corpus(byte_bpe.encode_corpus(documents(spark, tables_dir)))
+    decoded = byte_bpe.round_trip(documents(spark, tables_dir))
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from conftest import tables_dir
 from pyspark.sql import functions as F
@@ -135,10 +136,14 @@ def test_a_passage_stays_whole_when_bits_of_it_stand_elsewhere(spark):
     assert cut[copy] == texts[copy].replace(rows[copy, first], "")
 
 
-def test_bpe_gives_back_every_text(docs):
-    rows = byte_bpe.decode_corpus(byte_bpe.encode_corpus(docs)).collect()
-    assert (sorted((r.doc_id or 0, bytes(r.decoded).decode()) for r in rows)
-            == sorted((i or 0, t or "") for i, t in TEXTS))
+@pytest.mark.parametrize("both", [lambda d: byte_bpe.decode_corpus(byte_bpe.encode_corpus(d)),
+                                  byte_bpe.round_trip])
+def test_bpe_gives_the_encoders_ids_and_back_every_text(docs, both):
+    encode = byte_pairs.encoding(byte_pairs.read_ranks()).encode_ordinary
+    rows = both(docs).collect()
+    assert (sorted((r.doc_id or 0, np.frombuffer(r.ids, "<u4").tolist(), bytes(r.decoded).decode())
+                   for r in rows)
+            == sorted((i or 0, encode(t or ""), t or "") for i, t in TEXTS))
 
 
 def test_token_counts_cover_every_row(docs):
