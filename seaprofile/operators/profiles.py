@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
@@ -149,6 +150,8 @@ def neighbour_offsets(clean: DataFrame, listing: DataFrame, pressure: int = 1000
     Profiles are put into cubes of ``km`` a side around the earth's centre and into
     periods of ``days``: those near each other are at most one cube and one period
     apart, at the poles and across 180° longitude too, so only such profiles meet.
+    Each looks into its own cell and half of those around it, so a pair meets once
+    and then counts for both floats.
     """
     lat, lon = F.radians("latitude"), F.radians("longitude")
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
@@ -159,17 +162,26 @@ def neighbour_offsets(clean: DataFrame, listing: DataFrame, pressure: int = 1000
         F.floor(F.unix_micros("profile_time") / (days * MICROS_PER_DAY)).alias("period"))
     cell = ("x", "y", "z", "period")
     others = profiles.select([F.col(c).alias(c if c in cell else f"other_{c}") for c in profiles.columns])
-    for c in cell:
-        others = others.withColumn(c, F.explode(F.sequence(F.col(c) - 1, F.col(c) + 1)))
+    steps = [s for s in product((-1, 0, 1), repeat=len(cell)) if s >= (0,) * len(cell)]
+    others = (others.withColumn("step", F.explode(F.array(*[F.array(*map(F.lit, s)) for s in steps])))
+              .withColumns({c: F.col(c) + F.col("step")[k] for k, c in enumerate(cell)})
+              .withColumn("same_cell", F.col("step") == F.array(*[F.lit(0)] * len(cell))).drop("step"))
+    in_order = F.col("platform_number") < F.col("other_platform_number")
     near = ((F.col("platform_number") != F.col("other_platform_number"))
+            & (in_order | ~F.col("same_cell"))
             & (F.abs(F.col("micros") - F.col("other_micros")) <= days * MICROS_PER_DAY)
             & (great_circle_km(F.col("latitude"), F.col("longitude"),
                                F.col("other_latitude"), F.col("other_longitude")) <= km))
     # pairs are summed per two floats first, so they never travel one by one
+    difference = F.col("temperature") - F.col("other_temperature")
     return (profiles.join(others, list(cell)).filter(near)
-            .groupBy("platform_number", "other_platform_number")
+            .groupBy(F.least("platform_number", "other_platform_number").alias("a"),
+                     F.greatest("platform_number", "other_platform_number").alias("b"))
             .agg(F.count(F.lit(1)).alias("pairs"),
-                 F.sum(F.col("temperature") - F.col("other_temperature")).alias("offset"))
+                 F.sum(F.when(in_order, difference).otherwise(-difference)).alias("offset"))
+            .select("pairs", F.inline(F.array(
+                F.struct(F.col("a").alias("platform_number"), F.col("offset")),
+                F.struct(F.col("b").alias("platform_number"), (-F.col("offset")).alias("offset")))))
             .groupBy("platform_number")
             .agg(F.sum("pairs").alias("pair_count"), F.count(F.lit(1)).alias("neighbour_count"),
                  (F.sum("offset") / F.sum("pairs")).alias("mean_offset")))

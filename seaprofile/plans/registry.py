@@ -16,6 +16,8 @@ from seaprofile.sources.workspace import run_dir
 
 # Buckets of the current-version table: a merge rewrites those that its profiles fall into.
 VERSION_BUCKETS = 16
+# Lines per bucket that a larger table is planned for.
+BUCKET_LINES = 50_000_000
 
 
 def _platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,12 +128,17 @@ def receipt_ranges(lo: int, hi: int, batches: int) -> list[Column]:
             received >= edges[-1]]
 
 
+def version_buckets(n_lines: int) -> int:
+    """Buckets for a current-version table that is to take ``n_lines`` landed lines."""
+    return max(VERSION_BUCKETS, -(-n_lines // BUCKET_LINES))
+
+
 def merge_deliveries(batch: DataFrame, table: str, version: int,
                      n_buckets: int = VERSION_BUCKETS) -> None:
     """Merge a batch of landed lines into the current-version table kept at ``table``.
 
     Only the buckets of the profiles in the batch are read and rewritten. ``n_buckets``
-    must stay the same over a table's life. Merging the same version again gives the
+    (see ``version_buckets``) must stay the same over a table's life. Merging the same version again gives the
     same table.
     """
     spark = batch.sparkSession
@@ -160,12 +167,13 @@ def profile_version_upsert(spark: SparkSession, tables_dir: str, batches: int =
     """
     lines = read_readings(spark, readings_path(tables_dir))
     bounds = lines.agg(F.unix_micros(F.min("received_at")).alias("lo"),
-                       F.unix_micros(F.max("received_at")).alias("hi")).first()
+                       F.unix_micros(F.max("received_at")).alias("hi"),
+                       F.count(F.lit(1)).alias("n_lines")).first()
     if bounds.lo is None:
         return versions.profile_lines(lines.limit(0))
     out = run_dir(spark, "profile_version_upsert")
     for version, in_range in enumerate(receipt_ranges(bounds.lo, bounds.hi, batches)):
-        merge_deliveries(lines.filter(in_range), out, version)
+        merge_deliveries(lines.filter(in_range), out, version, version_buckets(bounds.n_lines))
     return current_profiles(spark, out)
 
 

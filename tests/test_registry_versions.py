@@ -81,3 +81,8 @@ def test_merge_rewrites_only_the_buckets_of_its_profiles(spark, small):
     assert_same_rows(jobs.current_profiles(spark, table).toPandas(), whole.toPandas())
     jobs.merge_deliveries(one.limit(0), table, 2)
     assert latest_buckets(spark, table) == after
+
+
+def test_larger_tables_get_more_buckets():
+    assert jobs.version_buckets(0) == jobs.version_buckets(jobs.BUCKET_LINES) == jobs.VERSION_BUCKETS
+    assert jobs.version_buckets(100 * jobs.BUCKET_LINES + 1) == 101
