@@ -27,7 +27,7 @@ from seaprofile.llm.stored import stored_by
 
 # A block is closed when it holds so many distinct words or positions.
 BLOCK_WORDS = 100_000
-BLOCK_POSITIONS = 1_200_000
+BLOCK_POSITIONS = 4_000_000
 # Parts into which a block's words are dealt out; more where the session shuffles into more.
 PARTS = 256
 PREFIX_LETTERS = 4
