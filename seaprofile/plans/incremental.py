@@ -104,7 +104,13 @@ def run_counts(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/{RUNS}")
 
 
-def readings_incremental_load(spark: SparkSession, tables_dir: str, max_files: int = 25
-                              ) -> DataFrame:
-    """Load the landed lines of ``tables_dir`` into a new clean table, ``max_files`` per run."""
-    return load_all(spark, readings_path(tables_dir), run_dir(spark, "incremental"), max_files)
+def readings_incremental_load(spark: SparkSession, tables_dir: str, max_files: int = 25,
+                              max_runs: int = 4) -> DataFrame:
+    """Load the landed lines of ``tables_dir`` into a new clean table, ``max_files`` per run.
+
+    Every run looks through the landed lines, so a large backlog is loaded in ``max_runs``
+    larger runs: the time then grows with the lines, not with runs times lines.
+    """
+    readings, target = readings_path(tables_dir), run_dir(spark, "incremental")
+    backlog = pending_files(spark, readings, target).count()
+    return load_all(spark, readings, target, max(max_files, -(-backlog // max_runs)))
