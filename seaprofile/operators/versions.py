@@ -8,9 +8,9 @@ batches one at a time, in any order, gives the same table as one pass over
 everything, which is what lets a stream or a nightly load keep the table
 current incrementally.
 
-Plans avoid a window over each profile (a dense profile would land in one
-task): the best delivery per profile is a partial aggregation, and lines are
-kept by a semi join against that small per-profile table.
+Lines are dealt out and sorted by profile once. The rows of a profile then pass
+one after another and are never held together, however dense it is; steps that
+follow by profile need no further shuffle.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from seaprofile.functions import trimmed_platform
@@ -56,27 +57,30 @@ def delivery_rank(mode: str = "data_mode", received: str = "received_at") -> Col
     return mode_rank(mode).cast("long") * F.lit(_RECEIPT_BOUND) + F.unix_micros(F.col(received))
 
 
-def best_delivery_lines(lines: DataFrame, key: Sequence[str] = PROFILE_KEY) -> DataFrame:
+def best_delivery_lines(lines: DataFrame, key: Sequence[str] = PROFILE_KEY,
+                        tasks: int | None = None) -> DataFrame:
     """Lines of each profile's best delivery, each reading_id once.
 
     ``lines`` must already hold trimmed float ids (``profile_lines``). The best
     delivery, all lines received together, is the one holding the line of highest
-    rank: a max over one long, combined map-side. Its lines are then kept by a
-    semi join on (profile, receipt time).
+    rank, which comes first in its profile; copies of a line follow each other.
+    ``tasks`` deals the profiles out over so many tasks (see ``sources.readings.tasks_for``).
     """
-    cols = lines.columns
-    ranked = lines.withColumn("_rank", delivery_rank())
-    best = (ranked.groupBy(*key).agg(F.max("_rank").alias("_rank"))
-            .withColumn("_received", F.col("_rank") % _RECEIPT_BOUND))
+    dealt = lines if tasks is None else lines.repartition(tasks, *key)
+    best_first = W.partitionBy(*key).orderBy(F.col("_rank").desc(), "reading_id")
+    so_far = best_first.rowsBetween(W.unboundedPreceding, W.currentRow)
+    copy = ((F.row_number().over(best_first) > 1)
+            & F.lag("reading_id").over(best_first).eqNullSafe(F.col("reading_id")))
     # the whole delivery stays, lines with a lower or no mode included
-    received = lines.withColumn("_received", F.unix_micros("received_at"))
-    kept = received.join(best, _on(received, best, [*key, "_received"]), "left_semi")
-    return kept.dropDuplicates(["reading_id"]).select(*cols)
+    return (dealt.withColumn("_rank", delivery_rank())
+            .withColumns({"_best": F.first("received_at").over(so_far), "_copy": copy})
+            .filter(F.col("received_at").eqNullSafe(F.col("_best")) & ~F.col("_copy"))
+            .select(*lines.columns))
 
 
-def current_versions(lines: DataFrame) -> DataFrame:
+def current_versions(lines: DataFrame, tasks: int | None = None) -> DataFrame:
     """Current version of every profile from landed lines (units lines left out)."""
-    return best_delivery_lines(profile_lines(lines))
+    return best_delivery_lines(profile_lines(lines), tasks=tasks)
 
 
 def merge_versions(current: DataFrame, batch: DataFrame, key: Sequence[str] = PROFILE_KEY

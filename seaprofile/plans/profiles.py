@@ -19,7 +19,7 @@ from seaprofile.operators import (
 )
 from seaprofile.plans.common import readings_path
 from seaprofile.sources.listing import load_listing
-from seaprofile.sources.readings import as_analysis_view, read_readings, table_path
+from seaprofile.sources.readings import as_analysis_view, read_readings, table_path, tasks_for
 from seaprofile.sources.registry import read_platforms
 from seaprofile.sources.sinks import write_table
 from seaprofile.sources.workspace import run_dir
@@ -27,8 +27,8 @@ from seaprofile.sources.workspace import run_dir
 
 def _clean_versions(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     carry = (*versions.PROFILE_KEY, *extra)
-    return quality.clean_readings(as_analysis_view(versions.current_versions(lines), carry=carry),
-                                  keep=("reading_id", *carry))
+    current = versions.current_versions(lines, tasks_for(lines.count()))
+    return quality.clean_readings(as_analysis_view(current, carry=carry), keep=("reading_id", *carry))
 
 
 def _current_clean(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from seaprofile.operators import arrivals, quality, registry, summaries, version
 from seaprofile.plans.common import clean_with, readings_path
 from seaprofile.sources.buckets import BUCKET, latest_buckets, read_buckets, write_buckets
 from seaprofile.sources.listing import load_listing
-from seaprofile.sources.readings import READINGS_SCHEMA, as_analysis_view, read_readings, table_path
+from seaprofile.sources.readings import READINGS_SCHEMA, as_analysis_view, read_readings, table_path, tasks_for
 from seaprofile.sources.registry import read_platforms
 from seaprofile.sources.sinks import write_table
 from seaprofile.sources.workspace import run_dir
@@ -179,7 +179,8 @@ def profile_version_upsert(spark: SparkSession, tables_dir: str, batches: int =
 
 def current_band_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Depth-band profile over the current version of each profile only."""
-    current = versions.current_versions(read_readings(spark, readings_path(tables_dir)))
+    lines = read_readings(spark, readings_path(tables_dir))
+    current = versions.current_versions(lines, tasks_for(lines.count()))
     clean = quality.clean_readings(as_analysis_view(current))
     return summaries.depth_band_profile(clean)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from seaprofile.operators import arrivals, registry, versions
 from seaprofile.plans import registry as jobs
 from seaprofile.sources.buckets import latest_buckets
-from seaprofile.sources.readings import read_readings, table_path
+from seaprofile.sources.readings import LEAST_TASKS, LINES_PER_TASK, read_readings, table_path, tasks_for
 from seaprofile.sources.workspace import run_dir
 
 CASES = [
@@ -86,3 +86,15 @@ def test_merge_rewrites_only_the_buckets_of_its_profiles(spark, small):
 def test_larger_tables_get_more_buckets():
     assert jobs.version_buckets(0) == jobs.version_buckets(jobs.BUCKET_LINES) == jobs.VERSION_BUCKETS
     assert jobs.version_buckets(100 * jobs.BUCKET_LINES + 1) == 101
+
+
+def test_current_versions_shuffle_the_lines_once(spark, small):
+    lines = read_readings(spark, table_path(small, "float_readings"))
+    current = versions.current_versions(lines, tasks=3)
+    assert current._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert_same_rows(current.toPandas(), versions.current_versions(lines).toPandas())
+
+
+def test_a_task_sorts_as_many_lines_whatever_the_size():
+    assert tasks_for(0) == LEAST_TASKS
+    assert tasks_for(1000 * LINES_PER_TASK) == 1000
