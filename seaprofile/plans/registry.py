@@ -18,6 +18,7 @@ from seaprofile.sources.workspace import run_dir
 VERSION_BUCKETS = 16
 # Lines per bucket that a larger table is planned for.
 BUCKET_LINES = 50_000_000
+PART = "part"
 
 
 def _platforms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,14 +144,19 @@ def merge_deliveries(batch: DataFrame, table: str, version: int,
     """
     spark = batch.sparkSession
     lines = versions.profile_lines(batch)
-    bucket = versions.profile_bucket(n_buckets)
-    touched = sorted(r[0] for r in lines.select(bucket).distinct().collect())
-    if not touched:
+    incoming = {r[0]: r["count"] for r in
+                lines.groupBy(versions.profile_bucket(n_buckets)).count().collect()}
+    if not incoming:
         return
+    touched = sorted(incoming)
     stored = latest_buckets(spark, table, before=version)
     current = read_buckets(spark, table, {b: stored[b] for b in touched if b in stored}, batch.schema)
-    merged = versions.merge_versions(current, batch)
-    write_buckets(merged.withColumn(BUCKET, bucket), table, version, touched)
+    # every part lies in one bucket, so lines dealt out by part are merged and written without another shuffle
+    n_parts = n_buckets * -(-tasks_for(current.count() + sum(incoming.values())) // n_buckets)
+    part = versions.profile_bucket(n_parts)
+    both = current.unionByName(lines.select(*current.columns)).withColumn(PART, part)
+    merged = versions.best_delivery_lines(both.repartition(n_parts, PART), (PART, *versions.PROFILE_KEY))
+    write_buckets(merged.withColumn(BUCKET, F.col(PART) % n_buckets).drop(PART), table, version, touched)
 
 
 def current_profiles(spark: SparkSession, table: str) -> DataFrame:

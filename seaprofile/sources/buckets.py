@@ -37,9 +37,9 @@ def read_buckets(spark: SparkSession, path: str, versions: dict[int, int], schem
 def write_buckets(rows: DataFrame, path: str, version: int, touched: list[int]) -> None:
     """Store the whole content of the ``touched`` buckets; ``rows`` name theirs in ``bucket``.
 
-    Adaptive execution splits large buckets over several tasks and puts small ones together.
+    Each task writes a file for every bucket it has rows of, so rows should come with few buckets to a task.
     """
-    write_table(rows.hint("rebalance", F.col(BUCKET)), f"{path}/versions/v={version}", mode="overwrite",
+    write_table(rows, f"{path}/versions/v={version}", mode="overwrite",
                 partition_by=(BUCKET,))
     listed = rows.sparkSession.createDataFrame([(version, b) for b in touched], f"version bigint, {BUCKET} int")
     write_table(listed.coalesce(1), f"{path}/log/entry={version}", mode="overwrite")

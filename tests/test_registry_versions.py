@@ -98,3 +98,11 @@ def test_current_versions_shuffle_the_lines_once(spark, small):
 def test_a_task_sorts_as_many_lines_whatever_the_size():
     assert tasks_for(0) == LEAST_TASKS
     assert tasks_for(1000 * LINES_PER_TASK) == 1000
+
+
+def test_a_merge_writes_each_bucket_in_few_files(spark, small):
+    lines = read_readings(spark, table_path(small, "float_readings"))
+    table = run_dir(spark, "merge-files-test")
+    jobs.merge_deliveries(lines.repartition(20), table, 0)
+    files = jobs.current_profiles(spark, table).inputFiles()
+    assert len(files) == len(latest_buckets(spark, table))
