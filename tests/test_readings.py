@@ -8,6 +8,7 @@ from conftest import assert_same_rows, duck, tables_dir
 from seaprofile.functions import BAND_LABELS
 from seaprofile.operators import plain_sql, quality, sampling, summaries
 from seaprofile.plans import readings as jobs
+from seaprofile.sources.readings import LINES_PER_TASK, in_even_parts
 
 CASES = [
     (jobs.readings_scan, plain_sql.SCAN_READINGS_SQL),
@@ -126,3 +127,12 @@ def test_ingest_audit_counts(spark, small):
     for c in missing:
         assert audit[("missing", c)] == missing[c]
         assert audit[("nan", c)] == nans[c]
+
+
+
+
+def test_many_rows_come_in_parts_of_a_fixed_size(spark):
+    rows = spark.range(100).withColumnRenamed("id", "reading_id").coalesce(1)
+    assert in_even_parts(rows, 100).rdd.getNumPartitions() == 1
+    many = in_even_parts(rows, 40 * LINES_PER_TASK)
+    assert many.rdd.getNumPartitions() == 40 and many.count() == 100
