@@ -8,7 +8,7 @@ from conftest import assert_same_rows, duck, tables_dir
 from seaprofile.functions import BAND_LABELS
 from seaprofile.operators import plain_sql, quality, sampling, summaries
 from seaprofile.plans import readings as jobs
-from seaprofile.sources.readings import LINES_PER_TASK, in_even_parts
+from seaprofile.sources.readings import LINES_PER_TASK, in_even_parts, read_readings, table_path
 
 CASES = [
     (jobs.readings_scan, plain_sql.SCAN_READINGS_SQL),
@@ -129,6 +129,13 @@ def test_ingest_audit_counts(spark, small):
         assert audit[("nan", c)] == nans[c]
 
 
+def test_only_the_receiving_tasks_sort_lines_to_drop_copies(spark, small):
+    lines = read_readings(spark, table_path(small, "float_readings"))
+    once = quality.dedupe_readings(lines, tasks=3)
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and plan.rindex("Sort") < plan.index("Exchange ")
+    assert once.count() == quality.dedupe_readings(lines).count()
+
 
 
 def test_many_rows_come_in_parts_of_a_fixed_size(spark):
