@@ -8,7 +8,7 @@ from conftest import assert_same_rows, duck, tables_dir
 from seaprofile.functions import BAND_LABELS
 from seaprofile.operators import plain_sql, quality, sampling, summaries
 from seaprofile.plans import readings as jobs
-from seaprofile.sources.readings import LINES_PER_TASK, in_even_parts, read_readings, table_path
+from seaprofile.sources.readings import LINES_PER_TASK, in_even_parts, read_readings, scan_readings, table_path
 
 CASES = [
     (jobs.readings_scan, plain_sql.SCAN_READINGS_SQL),
@@ -137,6 +137,10 @@ def test_only_the_receiving_tasks_sort_lines_to_drop_copies(spark, small):
     assert once.count() == quality.dedupe_readings(lines).count()
 
 
+def test_file_audit_is_the_same_over_any_number_of_tasks(spark, small):
+    lines = scan_readings(spark, table_path(small, "float_readings"), carry=("source_file", "received_at"))
+    assert_same_rows(quality.source_file_audit(lines, tasks=5).toPandas(), quality.source_file_audit(lines).toPandas())
+
 
 def test_many_rows_come_in_parts_of_a_fixed_size(spark):
     rows = spark.range(100).withColumnRenamed("id", "reading_id").coalesce(1)
