@@ -10,7 +10,7 @@ from seaprofile.sources.readings import read_readings, table_path
 from seaprofile.streaming import readings as streams
 
 
-@pytest.mark.parametrize("summary", [streams.band_profile_to_table])
+@pytest.mark.parametrize("summary", [streams.band_profile_to_table, streams.monthly_series_to_table])
 def test_a_summary_keeps_few_state_stores(spark, small, tmp_path, summary):
     read_readings(spark, table_path(small, "float_readings")).write.parquet(str(tmp_path / "landing"))
     partitions = spark.conf.get(streams.SHUFFLE_PARTITIONS)
