@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from seaprofile.operators import arrivals, quality, registry, summaries, versions
 from seaprofile.plans.common import clean_with, readings_path
-from seaprofile.sources.buckets import BUCKET, latest_buckets, read_buckets, write_buckets
+from seaprofile.sources.buckets import BUCKET, bucket_parts, read_buckets, write_buckets
 from seaprofile.sources.listing import load_listing
 from seaprofile.sources.readings import READINGS_SCHEMA, as_analysis_view, read_readings, table_path, tasks_for
 from seaprofile.sources.registry import read_platforms
@@ -138,9 +138,12 @@ def merge_deliveries(batch: DataFrame, table: str, version: int,
                      n_buckets: int = VERSION_BUCKETS) -> None:
     """Merge a batch of landed lines into the current-version table kept at ``table``.
 
-    Only the buckets of the profiles in the batch are read and rewritten. ``n_buckets``
-    (see ``version_buckets``) must stay the same over a table's life. Merging the same version again gives the
-    same table.
+    Only the buckets of the profiles in the batch change. A bucket is read and rewritten once
+    as many lines have come in as it held when it was last rewritten; until then the best
+    deliveries of a batch are added to it, and ``current_profiles`` chooses between them. So the
+    work of many small batches does not grow with the table. ``n_buckets`` (see
+    ``version_buckets``) must stay the same over a table's life. Merging the same version again
+    gives the same table.
     """
     spark = batch.sparkSession
     lines = versions.profile_lines(batch)
@@ -148,20 +151,33 @@ def merge_deliveries(batch: DataFrame, table: str, version: int,
                 lines.groupBy(versions.profile_bucket(n_buckets)).count().collect()}
     if not incoming:
         return
-    touched = sorted(incoming)
-    stored = latest_buckets(spark, table, before=version)
-    current = read_buckets(spark, table, {b: stored[b] for b in touched if b in stored}, batch.schema)
+    stored = bucket_parts(spark, table, before=version)
+    whole, added = {}, {}
+    for bucket, n_lines in incoming.items():
+        base, *later = stored.get(bucket, {0: 0}).values()
+        if sum(later) + n_lines >= base:
+            whole[bucket] = base + sum(later) + n_lines
+        else:
+            added[bucket] = n_lines
+    current = read_buckets(spark, table, {b: stored[b] for b in whole if b in stored}, batch.schema)
     # every part lies in one bucket, so lines dealt out by part are merged and written without another shuffle
-    n_parts = n_buckets * -(-tasks_for(current.count() + sum(incoming.values())) // n_buckets)
+    n_parts = n_buckets * -(-tasks_for(sum(whole.values()) + sum(added.values())) // n_buckets)
     part = versions.profile_bucket(n_parts)
     both = current.unionByName(lines.select(*current.columns)).withColumn(PART, part)
     merged = versions.best_delivery_lines(both.repartition(n_parts, PART), (PART, *versions.PROFILE_KEY))
-    write_buckets(merged.withColumn(BUCKET, F.col(PART) % n_buckets).drop(PART), table, version, touched)
+    write_buckets(merged.withColumn(BUCKET, F.col(PART) % n_buckets).drop(PART), table, version, whole, added)
 
 
 def current_profiles(spark: SparkSession, table: str) -> DataFrame:
     """The current-version table that ``merge_deliveries`` keeps."""
-    return read_buckets(spark, table, latest_buckets(spark, table), READINGS_SCHEMA)
+    stored = bucket_parts(spark, table)
+    several = {b: parts for b, parts in stored.items() if len(parts) > 1}
+    rows = read_buckets(spark, table, {b: parts for b, parts in stored.items() if b not in several}, READINGS_SCHEMA)
+    if not several:
+        return rows
+    n_lines = sum(sum(parts.values()) for parts in several.values())
+    merged = versions.best_delivery_lines(read_buckets(spark, table, several, READINGS_SCHEMA), tasks=tasks_for(n_lines))
+    return rows.unionByName(merged) if len(several) < len(stored) else merged
 
 
 def profile_version_upsert(spark: SparkSession, tables_dir: str, batches: int = 4) -> DataFrame:

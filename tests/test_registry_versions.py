@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seaprofile.operators import arrivals, registry, versions
 from seaprofile.plans import registry as jobs
-from seaprofile.sources.buckets import latest_buckets
+from seaprofile.sources.buckets import bucket_parts, latest_buckets
 from seaprofile.sources.readings import LEAST_TASKS, LINES_PER_TASK, read_readings, table_path, tasks_for
 from seaprofile.sources.workspace import run_dir
 
@@ -106,3 +106,20 @@ def test_a_merge_writes_each_bucket_in_few_files(spark, small):
     jobs.merge_deliveries(lines.repartition(20), table, 0)
     files = jobs.current_profiles(spark, table).inputFiles()
     assert len(files) == len(latest_buckets(spark, table))
+
+
+def test_small_batches_add_to_a_bucket_until_it_has_doubled(spark, small):
+    lines = read_readings(spark, table_path(small, "float_readings")).filter("platform_number is not null")
+    table = run_dir(spark, "merge-small-test")
+    parts = [F.pmod(F.xxhash64("received_at"), F.lit(8)) == n for n in range(8)]
+    jobs.merge_deliveries(lines.filter(~parts[6] & ~parts[7]), table, 0, n_buckets=1)
+    jobs.merge_deliveries(lines.filter(parts[6]), table, 1, n_buckets=1)
+    jobs.merge_deliveries(lines.filter(parts[7]), table, 2, n_buckets=1)
+    # the second and third version hold lines of their own batch only
+    assert list(bucket_parts(spark, table)[0]) == [0, 1, 2]
+    assert spark.read.parquet(f"{table}/versions/v=2").count() <= lines.filter(parts[7]).count()
+    whole = versions.current_versions(lines)
+    assert_same_rows(jobs.current_profiles(spark, table).toPandas(), whole.toPandas())
+    jobs.merge_deliveries(lines, table, 3, n_buckets=1)
+    assert list(bucket_parts(spark, table)[0]) == [3]
+    assert_same_rows(jobs.current_profiles(spark, table).toPandas(), whole.toPandas())
