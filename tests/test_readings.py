@@ -147,3 +147,9 @@ def test_many_rows_come_in_parts_of_a_fixed_size(spark):
     assert in_even_parts(rows, 100).rdd.getNumPartitions() == 1
     many = in_even_parts(rows, 40 * LINES_PER_TASK)
     assert many.rdd.getNumPartitions() == 40 and many.count() == 100
+
+
+def test_outcomes_parse_each_measurement_once(spark, small):
+    view = scan_readings(spark, table_path(small, "float_readings"), carry=("source_file",))
+    plan = quality.with_outcome(view)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == len(quality.MEASUREMENTS)
